@@ -33,13 +33,13 @@ def topic_tokens(df: DataFrame, id_col: str, text_col: str, resources: Resources
     repeats are kept; a text with no token gives an empty array.
     """
     words = df.select(F.col(id_col), F.posexplode_outer(word_tokens(F.col(text_col))).alias("pos", "word"))
-    words = words.filter(F.col("word").isNull() | (F.char_length("word") >= MIN_TOKEN_CHARS))
-    stop = resources.stop_words.select(F.col("token").alias("word"))
-    words = words.join(stop, "word", "left_anti")
+    # Flag rather than filter, so a review whose words are all dropped keeps
+    # its (empty) row.
+    stop = resources.stop_words.select(F.col("token").alias("word"), F.lit(True).alias("_stop"))
     lemmas = resources.lemmas.select(F.col("form").alias("word"), F.col("lemma"))
-    words = words.join(lemmas, "word", "left")
-    item = F.when(F.col("word").isNotNull(),
-                  F.struct(F.col("pos"), F.coalesce(F.col("lemma"), F.col("word")).alias("t")))
+    words = words.join(stop, "word", "left").join(lemmas, "word", "left")
+    keep = F.col("word").isNotNull() & (F.char_length("word") >= MIN_TOKEN_CHARS) & F.col("_stop").isNull()
+    item = F.when(keep, F.struct(F.col("pos"), F.coalesce(F.col("lemma"), F.col("word")).alias("t")))
     grouped = words.groupBy(id_col).agg(F.sort_array(F.collect_list(item)).alias("_items"))
     return grouped.select(id_col, F.transform("_items", lambda x: x["t"]).alias("tokens"))
 

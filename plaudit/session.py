@@ -35,7 +35,7 @@ def shared_dir(spark: SparkSession) -> str:
     tables of their own put them below this folder, so that every executor
     can reach them and they survive the loss of any one machine.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
