@@ -28,6 +28,20 @@ class ExportFlow:
         self.tables = tables
         self.resources = tables.resources()
 
+    def materialize(self, stage: str, path: str) -> DataFrame:
+        """Write a stage to ``path`` and let later stages read it from there.
+
+        Cuts the lineage (a lost executor recomputes from the written table,
+        not from the raw exports) and keeps the stage for other tools.  Must
+        be called before later stages are first used.
+        """
+        getattr(self, stage).write.mode("overwrite").parquet(path)
+        table = self.tables.spark.read.parquet(path)
+        if EXPORT_ID in table.columns:
+            table = table.repartition(EXPORT_ID)
+        self.__dict__[stage] = table
+        return table
+
     @cached_property
     def raw(self) -> DataFrame:
         return self.tables.review_exports

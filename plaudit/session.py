@@ -33,13 +33,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that write intermediate tables, stream checkpoints or warehouse
     tables of their own put them below this folder, so that every executor
-    can reach them and they survive the loss of any one machine.
+    can reach them and they survive the loss of any one machine.  When the
+    session names no checkpoint folder, one is set below the session's
+    warehouse folder (``spark.sql.warehouse.dir``), the other location a
+    cluster shares.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "the whole cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_plaudit_checkpoints")
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
