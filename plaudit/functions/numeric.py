@@ -31,3 +31,14 @@ def half_up_mean(total: Column, count: Column) -> Column:
 def percent(part: Column, whole: Column) -> Column:
     """100 * part / whole as a double; null when whole is 0."""
     return F.when(whole != 0, part.cast("double") * 100.0 / whole.cast("double"))
+
+
+def round_double(x: Column, digits: int) -> Column:
+    """Round a double to ``digits`` decimals as Python's ``round`` does.
+
+    The result is the correctly rounded value of the double's exact binary
+    value, ties to even: 1.9 / 8 is stored as 0.23749999... and rounds to
+    0.237.  ``format_number`` rounds that way (Java's DecimalFormat); plain
+    ``round`` would give 0.238.  For |x| < 1000, so no grouping commas.
+    """
+    return F.format_number(x, digits).cast("double")

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.labels import sentiment_label, sentiment_numeric
+from plaudit.functions.numeric import round_double
 from plaudit.functions.text import space_tokens
 from plaudit.operators.resources import Resources
 
@@ -111,14 +112,14 @@ def score_sentiment(df: DataFrame, resources: Resources, id_col: str,
         F.sum(F.when(v < 0, 1 - v)).alias("_neg"),
         F.count_if(v == 0).alias("_zero"))
     s = F.coalesce(F.col("_s"), F.lit(0)).cast("double")
-    compound = F.round(s / F.sqrt(s * s + F.lit(NORMALISATION_ALPHA)), 4)
+    compound = round_double(s / F.sqrt(s * s + F.lit(NORMALISATION_ALPHA)), 4)
     p = F.coalesce(F.col("_pos"), F.lit(0)).cast("double")
     n = F.coalesce(F.col("_neg"), F.lit(0)).cast("double")
     z = F.col("_zero").cast("double")
     total = p + n + z
 
     def share(x):
-        return F.when(total > 0, F.round(x / total, 3)).otherwise(F.lit(0.0))
+        return F.when(total > 0, round_double(x / total, 3)).otherwise(F.lit(0.0))
     scores = sums.select(id_col, compound.alias("compound_score"),
                          share(p).alias("positive_score"), share(n).alias("negative_score"),
                          share(z).alias("neutral_score"))

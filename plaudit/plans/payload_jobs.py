@@ -5,10 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plaudit.operators import payloads as payload_ops
-from plaudit.schemas import STORE_PAYLOAD
+from plaudit.schemas import RAW_STAGE, STORE_PAYLOAD
 from plaudit.session import fresh_dir
 from plaudit.sources.tables import STORE_PAYLOADS, Tables, table_path
 from plaudit.sources.versioned import VersionedTable
@@ -52,39 +53,46 @@ def refresh_latest_payloads(spark: SparkSession, root: str) -> DataFrame:
     return refresh_latest(spark, fresh_dir(spark, "latest"), t.store_payloads, t.bank_apps)
 
 
-LEDGER_SCHEMA = StructType([StructField("landing_batch", StringType(), True)])
+LEDGER_SCHEMA = StructType([StructField("landing_batch", StringType(), True),
+                            StructField("run_id", StringType(), True)])
 
 
 def ingest_pending_batches(spark: SparkSession, payloads: DataFrame, apps: DataFrame,
                            raw_path: str, ledger_path: str, max_batches: int | None = None) -> int:
     """Ingest the landing batches not yet recorded as complete.
 
-    The raw table is partitioned by ``landing_batch``.  The pending batch
-    names are fixed first (written next to the ledger); their rows are then
-    written with dynamic partition overwrite, so a batch cut off by an
-    earlier stop is replaced whole rather than doubled; only after that
-    commit are the names appended to the ledger.  A batch finished before a
-    stop is in the ledger and never read again.  Batches are taken in name
-    order; ``max_batches`` bounds one run.  Returns the number of batches
-    completed by this run.
+    One run writes the rows of all its pending batches into its own folder
+    ``raw_path/run_id=<id>``; only after that write has committed does it
+    append (landing_batch, run_id) to the ledger.  Readers see only runs
+    named in the ledger, so each batch becomes visible all at once, exactly
+    once: a run stopped before its ledger append leaves an unreferenced
+    folder and its batches are redone by the next run, while a finished
+    batch is never read again.  Batches are taken in name order;
+    ``max_batches`` bounds one run.  Returns the number of batches the run
+    completed.
     """
     ledger = VersionedTable(spark, ledger_path, LEDGER_SCHEMA).create()
-    pending = payloads.select("landing_batch").distinct().join(ledger.read(), "landing_batch", "left_anti")
+    run_id = uuid.uuid4().hex
+    pending = payloads.select("landing_batch").distinct() \
+        .join(ledger.read().select("landing_batch"), "landing_batch", "left_anti")
     if max_batches is not None:
         pending = pending.orderBy("landing_batch").limit(max_batches)
-    pending_path = f"{ledger_path}/pending-{uuid.uuid4().hex}"
-    pending.write.parquet(pending_path)
+    pending_path = f"{ledger_path}/pending-{run_id}"
+    pending.withColumn("run_id", F.lit(run_id)).write.parquet(pending_path)
     batches = spark.read.schema(LEDGER_SCHEMA).parquet(pending_path)
-    rows = payload_ops.tag_bank(payloads.join(batches, "landing_batch", "left_semi"), apps)
-    raw = payload_ops.to_raw_stage(rows, keep=("landing_batch",))
-    (raw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("landing_batch").parquet(raw_path))
+    rows = payload_ops.tag_bank(payloads.join(batches.select("landing_batch"), "landing_batch", "left_semi"),
+                                apps)
+    payload_ops.to_raw_stage(rows).write.parquet(f"{raw_path}/run_id={run_id}")
     ledger.append(batches)
     return batches.count()
 
 
-def read_raw_stage(spark: SparkSession, raw_path: str) -> DataFrame:
-    return spark.read.parquet(raw_path).select(*payload_ops.RAW_STAGE_COLUMNS)
+def read_raw_stage(spark: SparkSession, raw_path: str, ledger_path: str) -> DataFrame:
+    """The raw stage rows of every run the ledger records as complete."""
+    runs = VersionedTable(spark, ledger_path, LEDGER_SCHEMA).read().select("run_id").distinct()
+    schema = StructType(RAW_STAGE.fields + [StructField("run_id", StringType(), True)])
+    return spark.read.schema(schema).parquet(raw_path).join(runs, "run_id", "left_semi") \
+        .select(*payload_ops.RAW_STAGE_COLUMNS)
 
 
 def resume_payload_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -93,4 +101,4 @@ def resume_payload_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "resume-ingest")
     payloads = spark.read.schema(STORE_PAYLOAD).parquet(table_path(root, STORE_PAYLOADS))
     ingest_pending_batches(spark, payloads, t.bank_apps, f"{out}/raw", f"{out}/ledger")
-    return read_raw_stage(spark, f"{out}/raw")
+    return read_raw_stage(spark, f"{out}/raw", f"{out}/ledger")

@@ -1,65 +1,22 @@
 """Keep the newest fetched version of each review in streaming state.
 
-``newest_changes`` groups a payload stream by ``review_uid`` and keeps, in
-Spark's fault-tolerant state store, the newest version seen so far.  When a
-micro-batch brings a strictly newer version it emits one change row: the new
-values and the values it replaces (``prev_*``, null for a first version).
-Older or repeated versions emit nothing, so the outcome does not depend on
-arrival order or redelivery.  The per-key function only compares
-timestamps; all other work stays in Spark.
+``newest_versions`` is a streaming aggregation keyed by ``review_uid`` whose
+buffer is ``max(struct(fetched_at, ...))``: Spark's fault-tolerant state
+store holds one newest row per review, entirely inside the JVM.  In update
+mode every micro-batch emits the current newest version of each review it
+touched; an older or repeated delivery leaves the maximum unchanged, so the
+result does not depend on arrival order or redelivery.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
-
-
-def _value_fields(schema: StructType, columns: list[str]) -> list[StructField]:
-    by_name = {f.name: f for f in schema.fields}
-    return [StructField(c, by_name[c].dataType, True) for c in columns]
-
-
-def newest_changes(stream: DataFrame, columns: list[str]) -> DataFrame:
-    """Change rows (review_uid, fetched_at, columns..., prev_exists, prev_columns...)."""
-    values = _value_fields(stream.schema, columns)
-    fetched = _value_fields(stream.schema, ["fetched_at"])[0]
-    state_schema = StructType([fetched] + values)
-    out_schema = StructType(
-        [StructField("review_uid", stream.schema["review_uid"].dataType, True), fetched] + values
-        + [StructField("prev_exists", BooleanType(), True)]
-        + [StructField(f"prev_{f.name}", f.dataType, True) for f in values])
-    names = [f.name for f in values]
-
-    def keep_newest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        newest = rows.loc[rows["fetched_at"].idxmax()]
-        prev = state.get if state.exists else None
-        if prev is not None and not newest["fetched_at"] > pd.Timestamp(prev[0]):
-            return
-        new_values = [None if pd.isna(newest[c]) else newest[c] for c in names]
-        state.update(tuple([newest["fetched_at"].to_pydatetime()] + [_plain(v) for v in new_values]))
-        record = {"review_uid": key[0], "fetched_at": newest["fetched_at"]}
-        record.update(dict(zip(names, new_values)))
-        record["prev_exists"] = prev is not None
-        for i, c in enumerate(names):
-            record[f"prev_{c}"] = prev[i + 1] if prev is not None else None
-        yield pd.DataFrame([record], columns=out_schema.fieldNames())
-
-    return stream.select("review_uid", "fetched_at", *columns).groupBy("review_uid").applyInPandasWithState(
-        keep_newest, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+from pyspark.sql import functions as F
 
 
-def _plain(v):
-    """A pandas scalar as a plain Python value for the state row."""
-    if v is None:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if hasattr(v, "item"):
-        return v.item()
-    return v
+def newest_versions(stream: DataFrame, columns: list[str]) -> DataFrame:
+    """(review_uid, fetched_at, columns...) of the newest version per review."""
+    newest = F.max(F.struct(F.col("fetched_at"), *[F.col(c) for c in columns])).alias("_n")
+    return stream.groupBy("review_uid").agg(newest).select(
+        "review_uid", F.col("_n.fetched_at").alias("fetched_at"),
+        *[F.col(f"_n.{c}").alias(c) for c in columns])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField,
+from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
 from plaudit.functions.numeric import half_up_mean
@@ -20,7 +20,7 @@ from plaudit.operators import sentiment
 from plaudit.operators.banks import tag_bank
 from plaudit.operators.resources import Resources
 from plaudit.streaming.io import read_batches, write_batch_partition
-from plaudit.streaming.newest import newest_changes
+from plaudit.streaming.newest import newest_versions
 
 # A row counts toward daily volume only when fetched within this window.
 FRESH_WINDOW = "30 days"
@@ -83,16 +83,33 @@ def read_scoring(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 # --- newest version per review -------------------------------------------
+#
+# The newest version per review lives in streaming state (see ``newest``).
+# Each micro-batch appends the touched reviews' current newest rows to a log
+# table; readers take the newest logged row per review, so the log is an
+# upsert table keyed by review_uid.  Per-bank counts are aggregates over it,
+# so a newer version moves its review to its new bank figures or label.
 
-def start_latest(stream: DataFrame, apps: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Upsert the newest version of each review; the table logs each change."""
-    tagged = tag_bank(stream, apps)
-    values = [c for c in payload_ops.LATEST_COLUMNS if c not in ("review_uid", "fetched_at")]
-    changes = newest_changes(tagged, values).select(*payload_ops.LATEST_COLUMNS)
+def _start_newest(stream: DataFrame, columns: list[str], out_path: str, checkpoint: str,
+                  transform=None) -> StreamingQuery:
+    newest = newest_versions(stream, columns)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, batch_id, out_path)
-    return changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
+        write_batch_partition(transform(batch) if transform else batch, batch_id, out_path)
+    return (newest.writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).start())
+
+
+def _newest_logged(log: DataFrame, columns: list[str]) -> DataFrame:
+    newest = F.max(F.struct(F.col("fetched_at"), *[F.col(c) for c in columns])).alias("_n")
+    return log.groupBy("review_uid").agg(newest).select(
+        "review_uid", F.col("_n.fetched_at").alias("fetched_at"), *[F.col(f"_n.{c}").alias(c) for c in columns])
+
+
+def start_latest(stream: DataFrame, apps: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+    """Upsert the newest version of each review into the latest-state table."""
+    values = [c for c in payload_ops.LATEST_COLUMNS if c not in ("review_uid", "fetched_at")]
+    return _start_newest(tag_bank(stream, apps), values, out_path, checkpoint)
 
 
 def read_latest(spark: SparkSession, out_path: str, schema: StructType) -> DataFrame:
@@ -100,78 +117,54 @@ def read_latest(spark: SparkSession, out_path: str, schema: StructType) -> DataF
     return payload_ops.latest_versions(read_batches(spark, out_path, schema))
 
 
-RATING_DELTA = StructType([StructField("bank", StringType(), True),
-                           StructField("d_reviews", LongType(), True),
-                           StructField("d_score_sum", LongType(), True),
-                           StructField("d_scored", LongType(), True)])
+RATING_LOG = StructType([StructField("review_uid", StringType(), True),
+                         StructField("fetched_at", TimestampNTZType(), True),
+                         StructField("bank", StringType(), True),
+                         StructField("score", IntegerType(), True)])
 
 
 def start_bank_rating(stream: DataFrame, apps: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Per-bank review count and score totals over newest versions.
-
-    Each change retracts the replaced version and adds the new one; each
-    batch writes its per-bank deltas, so state and output stay small.
-    """
-    changes = newest_changes(tag_bank(stream, apps), ["bank", "score"])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        added = batch.select("bank", F.lit(1).alias("s"), F.col("score").alias("v"))
-        removed = batch.filter("prev_exists").select(F.col("prev_bank").alias("bank"), F.lit(-1).alias("s"),
-                                                     F.col("prev_score").alias("v"))
-        deltas = added.unionByName(removed).groupBy("bank").agg(
-            F.sum("s").cast("long").alias("d_reviews"),
-            F.sum(F.col("s") * F.coalesce(F.col("v"), F.lit(0))).cast("long").alias("d_score_sum"),
-            F.sum(F.when(F.col("v").isNotNull(), F.col("s")).otherwise(0)).cast("long").alias("d_scored"))
-        write_batch_partition(deltas, batch_id, out_path)
-    return changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
+    """Newest (bank, score) per review, for per-bank count and mean rating."""
+    return _start_newest(tag_bank(stream, apps), ["bank", "score"], out_path, checkpoint)
 
 
 def read_bank_rating(spark: SparkSession, out_path: str) -> DataFrame:
-    totals = read_batches(spark, out_path, RATING_DELTA).groupBy("bank").agg(
-        F.sum("d_reviews").alias("review_count"), F.sum("d_score_sum").alias("_sum"),
-        F.sum("d_scored").alias("_n"))
-    return totals.filter(F.col("review_count") > 0).select(
-        "bank", "review_count", half_up_mean(F.col("_sum"), F.col("_n")).alias("average_rating"))
+    newest = _newest_logged(read_batches(spark, out_path, RATING_LOG), ["bank", "score"])
+    return newest.groupBy("bank").agg(
+        F.count(F.lit(1)).alias("review_count"),
+        half_up_mean(F.sum("score"), F.count("score")).alias("average_rating"))
 
 
-LABEL_DELTA = StructType([StructField("bank", StringType(), True),
-                          StructField("sentiment_label", StringType(), True),
-                          StructField("d_reviews", LongType(), True)])
+LABEL_LOG = StructType([StructField("review_uid", StringType(), True),
+                        StructField("fetched_at", TimestampNTZType(), True),
+                        StructField("bank", StringType(), True),
+                        StructField("sentiment_label", StringType(), True)])
 
 
-def start_sentiment_by_bank(stream: DataFrame, apps: DataFrame, resources: Resources, out_path: str,
-                            checkpoint: str) -> StreamingQuery:
-    """Reviews per bank and label, each counted once by its newest version.
+def label_rows(rows: DataFrame, resources: Resources) -> DataFrame:
+    """(review_uid, fetched_at, bank, sentiment_label) of newest versions.
 
-    The state keeps each review's newest text; a change re-labels the new
-    and the replaced text with the batch scorer and moves one count from the
-    old label to the new one.  A newest version whose text cleans to empty
-    counts nowhere.
+    The label is null when the text cleans to empty: such a review counts
+    nowhere, even if an older version had text.
     """
-    changes = newest_changes(tag_bank(stream, apps), ["bank", "content"])
+    cleaned = rows.select("review_uid", "fetched_at", "bank", clean_text(F.col("content")).alias("review"))
+    text = cleaned.filter(F.col("review") != "").repartition("review_uid")
+    scored = sentiment.score_sentiment(text, resources, "review_uid", "review") \
+        .select("review_uid", "sentiment_label")
+    return cleaned.join(scored, "review_uid", "left").select(*LABEL_LOG.fieldNames())
 
-    def labels(rows: DataFrame, sign: int) -> DataFrame:
-        cleaned = rows.select("_id", "bank", clean_text(F.col("content")).alias("review")) \
-            .filter(F.col("review") != "").repartition("_id")
-        scored = sentiment.score_sentiment(cleaned, resources, "_id", "review")
-        return scored.select("bank", "sentiment_label", F.lit(sign).alias("s"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # One change per review in a batch, so review_uid identifies a row.
-        keyed = batch.withColumn("_id", F.col("review_uid"))
-        new = keyed.select("_id", "bank", "content")
-        old = keyed.filter("prev_exists").select("_id", F.col("prev_bank").alias("bank"),
-                                                 F.col("prev_content").alias("content"))
-        deltas = labels(new, 1).unionByName(labels(old, -1)) \
-            .groupBy("bank", "sentiment_label").agg(F.sum("s").cast("long").alias("d_reviews"))
-        write_batch_partition(deltas, batch_id, out_path)
-    return changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
+def start_sentiment_by_bank(stream: DataFrame, apps: DataFrame, resources: Resources, out_path: str,
+                            checkpoint: str) -> StreamingQuery:
+    """Newest version per review, labelled by the batch scorer as it changes."""
+    return _start_newest(tag_bank(stream, apps), ["bank", "content"], out_path, checkpoint,
+                         transform=lambda batch: label_rows(batch, resources))
 
 
 def read_sentiment_by_bank(spark: SparkSession, out_path: str) -> DataFrame:
-    totals = read_batches(spark, out_path, LABEL_DELTA).groupBy("bank", "sentiment_label") \
-        .agg(F.sum("d_reviews").alias("n_reviews"))
-    return totals.filter(F.col("n_reviews") > 0)
+    newest = _newest_logged(read_batches(spark, out_path, LABEL_LOG), ["bank", "sentiment_label"])
+    return newest.filter(F.col("sentiment_label").isNotNull()).groupBy("bank", "sentiment_label") \
+        .agg(F.count(F.lit(1)).alias("n_reviews"))
 
 
 DAY_DELTA = StructType([StructField("bank", StringType(), True),
