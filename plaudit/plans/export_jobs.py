@@ -130,3 +130,77 @@ def resolve_review_bank_ids(spark: SparkSession, root: str) -> DataFrame:
     rows = flow.raw.select("export_seq", "bank")
     return bank_ops.resolve_bank_ids(rows, flow.tables.bank_apps, flow.banks) \
         .select("export_seq", "bank", "bank_name", F.col("bank_id").cast("int"))
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables.  DuckDB
+# regular expressions are RE2, which has the same Unicode classes.
+_W = r"\pL\pN_"
+_S = r"\t-\r\x1c-\x1f\x{85}\pZ"
+_RATING_SQL = (rf"CASE WHEN regexp_matches(regexp_replace(rating, '^[{_S}]+|[{_S}]+$', '', 'g'), "
+               r"'^[+-]?[0-9]+(\.0*)?$') THEN TRY_CAST(regexp_extract(regexp_replace(rating, "
+               rf"'^[{_S}]+|[{_S}]+$', '', 'g'), '^([+-]?[0-9]+)', 1) AS INTEGER) END")
+_DATE_SQL = (r"CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:"
+             r"[0-9]{2}(\.[0-9]{1,6})?)?$') THEN TRY_CAST(replace(date, 'T', ' ') AS TIMESTAMP) END")
+_CLEAN_SQL = (rf"trim(regexp_replace(regexp_replace(regexp_replace(lower(coalesce(review, '')), "
+              rf"'@[{_W}]+|#[{_W}]+|http[^{_S}]+|www[^{_S}]+', '', 'g'), '[^{_W}{_S}]', '', 'g'), "
+              rf"'[{_S}]+', ' ', 'g'), ' ')")
+
+COERCE_REVIEW_TYPES_SQL = f"SELECT export_seq, {_RATING_SQL} AS rating, {_DATE_SQL} AS date FROM review_exports"
+
+CLEAN_REVIEW_TEXT_SQL = f"SELECT export_seq, {_CLEAN_SQL} AS review_clean FROM review_exports"
+
+DEDUP_REVIEW_EXPORTS_SQL = f"""
+SELECT export_seq, review, rating, date, bank, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY review, bank, {_RATING_SQL} ORDER BY export_seq) AS rn
+  FROM review_exports) WHERE rn = 1
+"""
+
+DUPLICATE_REVIEW_GROUPS_SQL = f"""
+SELECT review, bank, rating, n_rows, kept_export_seq, n_rows - 1 AS dropped FROM (
+  SELECT review, bank, {_RATING_SQL} AS rating, count(*) AS n_rows, min(export_seq) AS kept_export_seq
+  FROM review_exports GROUP BY ALL) WHERE n_rows >= 2
+"""
+
+PREPROCESS_REVIEW_EXPORTS_SQL = f"""
+SELECT export_seq, bank, source, {_DATE_SQL} AS date, {_RATING_SQL} AS rating, {_CLEAN_SQL} AS review
+FROM ({DEDUP_REVIEW_EXPORTS_SQL})
+WHERE review IS NOT NULL AND {_RATING_SQL} IS NOT NULL AND {_DATE_SQL} IS NOT NULL
+"""
+
+MISSING_DATA_KPI_SQL = f"""
+SELECT n_rows, null_cells, CASE WHEN n_rows > 0 THEN null_cells * 100.0 / (n_rows * 5) END AS missing_pct,
+       coalesce(n_rows > 0 AND null_cells * 100.0 / (n_rows * 5) < 5, false) AS kpi_met
+FROM (SELECT count(*) AS n_rows,
+             CAST(count(*) FILTER (WHERE review IS NULL) + count(*) FILTER (WHERE rating IS NULL)
+                  + count(*) FILTER (WHERE date IS NULL) + count(*) FILTER (WHERE bank IS NULL)
+                  + count(*) FILTER (WHERE source IS NULL) AS BIGINT) AS null_cells
+      FROM ({PREPROCESS_REVIEW_EXPORTS_SQL}))
+"""
+
+UNRESOLVED_BANK_CODES_SQL = r"""
+WITH codes AS (SELECT DISTINCT bank_code FROM bank_apps),
+norm AS (SELECT lower(regexp_replace(bank_code, '^[\t-\r\x1c-\x1f\x{85}\pZ]+|[\t-\r\x1c-\x1f\x{85}\pZ]+$', '', 'g')) AS k,
+                count(*) AS n, min(bank_code) AS code FROM codes GROUP BY 1),
+unknown AS (SELECT bank, count(*) AS n_rows FROM review_exports
+            WHERE bank IS NULL OR bank NOT IN (SELECT bank_code FROM codes) GROUP BY bank)
+SELECT u.bank, u.n_rows, CASE WHEN norm.n = 1 THEN norm.code END AS suggested_code
+FROM unknown u LEFT JOIN norm
+  ON norm.k = lower(regexp_replace(u.bank, '^[\t-\r\x1c-\x1f\x{85}\pZ]+|[\t-\r\x1c-\x1f\x{85}\pZ]+$', '', 'g'))
+"""
+
+UPSERT_BANK_DIMENSION_SQL = """
+SELECT bank_id, bank_name, app_name FROM warehouse_banks
+UNION ALL
+SELECT CAST((SELECT coalesce(max(bank_id), 0) FROM warehouse_banks)
+            + row_number() OVER (ORDER BY listed_position, bank_name, bank_code) AS INTEGER),
+       bank_name, bank_code
+FROM (SELECT DISTINCT bank_code, bank_name, listed_position FROM bank_apps) m
+WHERE bank_name NOT IN (SELECT bank_name FROM warehouse_banks)
+"""
+
+RESOLVE_REVIEW_BANK_IDS_SQL = f"""
+SELECT e.export_seq, e.bank, m.bank_name, b.bank_id
+FROM review_exports e
+LEFT JOIN (SELECT DISTINCT bank_code, bank_name FROM bank_apps) m ON e.bank = m.bank_code
+LEFT JOIN ({UPSERT_BANK_DIMENSION_SQL}) b ON m.bank_name = b.bank_name
+"""

@@ -102,3 +102,39 @@ def resume_payload_ingest(spark: SparkSession, root: str) -> DataFrame:
     payloads = spark.read.schema(STORE_PAYLOAD).parquet(table_path(root, STORE_PAYLOADS))
     ingest_pending_batches(spark, payloads, t.bank_apps, f"{out}/raw", f"{out}/ledger")
     return read_raw_stage(spark, f"{out}/raw", f"{out}/ledger")
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables.
+INGEST_STORE_PAYLOADS_SQL = """
+SELECT p.review_uid, p.app_id, p.content AS review, p.score AS rating, p.at AS date,
+       a.bank_code AS bank, 'Google Play' AS source, p.fetched_at
+FROM store_payloads p JOIN bank_apps a ON p.app_id = a.app_id
+"""
+
+RAW_REVIEWS_PER_BANK_SQL = f"""
+SELECT bank, n_reviews, CAST(row_number() OVER (ORDER BY n_reviews DESC, bank) AS INTEGER) AS position
+FROM (SELECT bank, count(*) AS n_reviews FROM ({INGEST_STORE_PAYLOADS_SQL}) GROUP BY bank)
+"""
+
+VALIDATE_STORE_PAYLOADS_SQL = r"""
+WITH p AS (SELECT p.*, a.app_id IS NOT NULL AS registered
+           FROM store_payloads p LEFT JOIN (SELECT DISTINCT app_id FROM bank_apps) a ON p.app_id = a.app_id)
+SELECT review_uid, app_id, fetched_at, landing_batch, reason FROM (
+  SELECT *, 'unregistered_app' AS reason FROM p WHERE NOT registered
+  UNION ALL SELECT *, 'null_content' FROM p WHERE content IS NULL
+  UNION ALL SELECT *, 'blank_content' FROM p
+    WHERE content IS NOT NULL AND regexp_matches(content, '^[\t-\r\x1c-\x1f\x{85}\pZ]*$')
+  UNION ALL SELECT *, 'null_score' FROM p WHERE score IS NULL
+  UNION ALL SELECT *, 'score_out_of_range' FROM p WHERE score IS NOT NULL AND (score < 1 OR score > 5)
+  UNION ALL SELECT *, 'null_at' FROM p WHERE "at" IS NULL
+  UNION ALL SELECT *, 'fetched_before_written' FROM p WHERE "at" IS NOT NULL AND fetched_at < "at")
+"""
+
+REFRESH_LATEST_PAYLOADS_SQL = """
+SELECT review_uid, app_id, bank, content, score, "at", thumbs_up, app_version, reply_content, replied_at,
+       fetched_at, landing_batch
+FROM (SELECT p.*, a.bank_code AS bank,
+             row_number() OVER (PARTITION BY p.review_uid ORDER BY p.fetched_at DESC) AS rn
+      FROM store_payloads p JOIN bank_apps a ON p.app_id = a.app_id)
+WHERE rn = 1
+"""
