@@ -73,7 +73,7 @@ def token_values(df: DataFrame, id_col: str, text_col: str, resources: Resources
                         F.explode_outer(ctx).alias("_c"))
                 .select(id_col, "_but", "_c.pos", "_c.tok", F.col("_c.p1").alias("_p1"),
                         F.col("_c.p2").alias("_p2"), F.col("_c.p3").alias("_p3")))
-    lex = roles.select(F.col("token").alias("tok"), F.col("valence").alias("_valence"))
+    lex = resources.lexicon.select(F.col("token").alias("tok"), F.col("valence").alias("_valence"))
     joined = exploded.join(lex, "tok", "left")
     for d in (1, 2, 3):
         joined = joined.join(_roles(roles, d), f"_p{d}", "left")
@@ -102,7 +102,10 @@ def score_sentiment(df: DataFrame, resources: Resources, id_col: str,
                     text_col: str = "review") -> DataFrame:
     """Add compound, positive, negative and neutral scores, label and number.
 
-    ``id_col`` must be unique.  All input columns are kept.
+    ``id_col`` must be unique.  All input columns are kept.  Scores are
+    summed per id and joined back to ``df``; pass ``df`` hash-partitioned on
+    the id (and read from a checkpoint or table when it carries columns
+    beyond id and text) so that neither step shuffles again.
     """
     values = token_values(df.select(id_col, text_col), id_col, text_col, resources)
     v = F.col("_v")

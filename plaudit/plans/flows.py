@@ -1,9 +1,12 @@
 """Shared lazy DataFrames of the export flow and the warehouse topic model.
 
-The clean stage is hash-partitioned on ``export_seq`` once; sentiment
-scoring, topic tokens, n-gram counts and TF-IDF norms all group by that id,
-so none of them shuffles again.  Properties are cached per flow object, so
-one job that uses a stage twice plans it once and Spark reuses the exchange.
+The clean stage is hash-partitioned on ``export_seq`` once and checkpointed
+to the shared checkpoint folder: every later stage (sentiment scoring, topic
+tokens, n-gram counts, TF-IDF norms) reads those files, which keep their
+partitioning, so none of them shuffles review text again and nothing before
+the checkpoint is computed twice, even when a job uses the stage in several
+branches.  The checkpoint also cuts the lineage, so a lost executor
+recomputes from it rather than from the raw exports.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from plaudit.operators import banks as bank_ops
 from plaudit.operators import cleaning, sentiment, topics
+from plaudit.session import shared_dir
 from plaudit.sources.tables import Tables
 
 EXPORT_ID = "export_seq"
@@ -38,7 +42,7 @@ class ExportFlow:
         getattr(self, stage).write.mode("overwrite").parquet(path)
         table = self.tables.spark.read.parquet(path)
         if EXPORT_ID in table.columns:
-            table = table.repartition(EXPORT_ID)
+            table = table.repartition(EXPORT_ID).checkpoint()
         self.__dict__[stage] = table
         return table
 
@@ -52,7 +56,8 @@ class ExportFlow:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.preprocess(self.raw).repartition(EXPORT_ID)
+        shared_dir(self.tables.spark)
+        return cleaning.preprocess(self.raw).repartition(EXPORT_ID).checkpoint()
 
     @cached_property
     def nonempty(self) -> DataFrame:
@@ -104,8 +109,9 @@ class FactTopics:
     @cached_property
     def training(self) -> DataFrame:
         facts = self.tables.review_facts.select(FACT_ID, "review_text", "topic_cluster")
+        shared_dir(self.tables.spark)
         return facts.filter(F.col("review_text").isNotNull() & F.col("topic_cluster").isNotNull()) \
-            .repartition(FACT_ID)
+            .repartition(FACT_ID).checkpoint()
 
     @cached_property
     def tokens(self) -> DataFrame:

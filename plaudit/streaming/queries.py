@@ -64,9 +64,10 @@ def score_payloads(rows: DataFrame, apps: DataFrame, resources: Resources) -> Da
     tagged = tag_bank(rows, apps).select("review_uid", "fetched_at", "bank",
                                          clean_text(F.col("content")).alias("review"))
     tagged = tagged.filter(F.col("review") != "").dropDuplicates(["review_uid", "fetched_at"])
-    keyed = tagged.withColumn("_id", F.struct("review_uid", "fetched_at")).repartition("_id")
-    scored = sentiment.score_sentiment(keyed, resources, "_id", "review")
-    return scored.select(*SCORED_SCHEMA.fieldNames())
+    keyed = tagged.withColumn("_id", F.struct("review_uid", "fetched_at"))
+    text = keyed.select("_id", "review").repartition("_id")
+    scores = sentiment.score_sentiment(text, resources, "_id", "review").drop("review")
+    return keyed.join(scores, "_id", "inner").select(*SCORED_SCHEMA.fieldNames())
 
 
 def start_scoring(stream: DataFrame, apps: DataFrame, resources: Resources, out_path: str,
@@ -148,7 +149,7 @@ def label_rows(rows: DataFrame, resources: Resources) -> DataFrame:
     nowhere, even if an older version had text.
     """
     cleaned = rows.select("review_uid", "fetched_at", "bank", clean_text(F.col("content")).alias("review"))
-    text = cleaned.filter(F.col("review") != "").repartition("review_uid")
+    text = cleaned.filter(F.col("review") != "").select("review_uid", "review").repartition("review_uid")
     scored = sentiment.score_sentiment(text, resources, "review_uid", "review") \
         .select("review_uid", "sentiment_label")
     return cleaned.join(scored, "review_uid", "left").select(*LABEL_LOG.fieldNames())
