@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaudit.operators import approx, reports
+from plaudit.operators import approx, keywords, reports
 from plaudit.operators import warehouse as wh
 from plaudit.sources.tables import Tables
 
@@ -271,3 +271,15 @@ counts AS (
   UNION ALL SELECT 'reviews_source_too_long', count(*) FILTER (WHERE length(source) > 100) FROM r)
 SELECT rule, CAST(n AS BIGINT) AS n_rows, n = 0 AS passed FROM counts
 """
+
+
+def approx_top_negative_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty words found in the most negative stored reviews."""
+    t = Tables(spark, root)
+    return keywords.top_negative_words(t.review_facts, t.resources())
+
+
+def bank_negative_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Per bank, the ten terms found in the most negative reviews."""
+    t = Tables(spark, root)
+    return keywords.bank_negative_terms(t.review_facts, t.warehouse_banks, t.resources())
