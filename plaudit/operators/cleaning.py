@@ -84,9 +84,16 @@ def deduplicated_typed(raw: DataFrame) -> DataFrame:
     return coerce_types(dedup_exports(raw))
 
 
-def preprocess(raw: DataFrame) -> DataFrame:
-    """The clean stage: export_seq, bank, source, date, rating, review (cleaned)."""
+def preprocess(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The clean stage: export_seq, bank, source, date, rating, review (cleaned).
+
+    With ``partitions`` the complete rows are hash-partitioned on export_seq
+    into that many partitions before the text is cleaned, so cleaning and
+    every later per-review step run in parallel on id-partitioned data.
+    """
     require_columns(raw, ["export_seq", *RAW_COLUMNS])
     complete = drop_incomplete(deduplicated_typed(raw), ["review", "rating", "date"])
+    if partitions:
+        complete = complete.repartition(partitions, "export_seq")
     return complete.select("export_seq", "bank", "source", "date", "rating",
                            clean_text(F.col("review")).alias("review"))

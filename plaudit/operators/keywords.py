@@ -15,6 +15,7 @@ from plaudit.functions.labels import NEGATIVE
 from plaudit.operators import topics
 from plaudit.operators.resources import Resources
 from plaudit.operators.reports import with_bank_names
+from plaudit.session import text_partitions
 
 
 def _negative(reviews: DataFrame) -> DataFrame:
@@ -27,7 +28,8 @@ def top_negative_words(reviews: DataFrame, resources: Resources, n: int = 20) ->
     Words are topic tokens (no stop words or short words, lemmatised); a
     review counts once per word.  Ties break by word.
     """
-    neg = _negative(reviews).select("review_id", "review_text").repartition("review_id")
+    neg = _negative(reviews).select("review_id", "review_text") \
+        .repartition(text_partitions(reviews.sparkSession), "review_id")
     tokens = topics.topic_tokens(neg, "review_id", "review_text", resources)
     words = tokens.select("review_id", F.explode(F.array_distinct("tokens")).alias("term"))
     counts = words.groupBy("term").agg(F.count(F.lit(1)).alias("est_reviews"))
@@ -43,7 +45,7 @@ def bank_negative_terms(reviews: DataFrame, banks: DataFrame, resources: Resourc
     reviews, a review counting once per term; ties by term.
     """
     neg = with_bank_names(_negative(reviews), banks).select("review_id", "bank_name", "review_text") \
-        .repartition("review_id")
+        .repartition(text_partitions(reviews.sparkSession), "review_id")
     tokens = topics.topic_tokens(neg, "review_id", "review_text", resources)
     terms = topics.review_terms(tokens, "review_id") \
         .select("review_id", F.explode(F.array_distinct("terms")).alias("term"))

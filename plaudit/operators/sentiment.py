@@ -19,10 +19,11 @@ Capitalisation, punctuation and emoticon rules of the original method cannot
 fire on cleaned text and are not modelled.
 
 Plan shape: each review's tokens are zipped with their three predecessors in
-the row, exploded, and joined to the small token-role table (lexicon plus
-modifiers) by broadcast hash joins; values are computed with decimal
+the row, exploded, and joined to the lexicon and the modifiers by broadcast
+hash joins; values are computed with decimal
 arithmetic, so summation order cannot move a score across a threshold; the
-rows are then summed per review.  When the input is hash-partitioned on the
+rows are then summed per review.  Lexicon and modifiers are joined as they
+are (each a broadcast of a small table), never combined by a shuffle.  When the input is hash-partitioned on the
 review id the final aggregate needs no shuffle at all.
 """
 
@@ -49,11 +50,14 @@ SCORE_COLUMNS = ["sentiment_label", "compound_score", "positive_score",
                  "negative_score", "neutral_score", "sentiment_numeric"]
 
 
-def _roles(roles: DataFrame, d: int) -> DataFrame:
-    return roles.select(F.col("token").alias(f"_p{d}"),
-                        F.col("valence").alias(f"_lex{d}"),
-                        F.col("increment").alias(f"_inc{d}"),
-                        F.col("is_negator").alias(f"_neg{d}"))
+def _neighbour_roles(resources: Resources, d: int) -> tuple[DataFrame, DataFrame]:
+    """Lexicon membership and modifier role of the token d places earlier."""
+    lex = resources.lexicon.select(F.col("token").alias(f"_p{d}"), F.lit(True).alias(f"_lex{d}"))
+    mods = resources.modifiers.select(
+        F.col("token").alias(f"_p{d}"),
+        F.when(F.col("kind") == "booster", F.col("increment").cast(VALUE_TYPE)).alias(f"_inc{d}"),
+        (F.col("kind") == "negator").alias(f"_neg{d}"))
+    return lex, mods
 
 
 def token_values(df: DataFrame, id_col: str, text_col: str, resources: Resources) -> DataFrame:
@@ -61,7 +65,6 @@ def token_values(df: DataFrame, id_col: str, text_col: str, resources: Resources
 
     Reviews without tokens keep one row with null token and value.
     """
-    roles = resources.token_roles()
     toks = F.filter(space_tokens(F.col(text_col)), lambda t: F.char_length(t) > 1)
     ctx = F.transform(F.col("_toks"), lambda t, i: F.struct(
         i.alias("pos"), t.alias("tok"),
@@ -76,7 +79,8 @@ def token_values(df: DataFrame, id_col: str, text_col: str, resources: Resources
     lex = resources.lexicon.select(F.col("token").alias("tok"), F.col("valence").alias("_valence"))
     joined = exploded.join(lex, "tok", "left")
     for d in (1, 2, 3):
-        joined = joined.join(_roles(roles, d), f"_p{d}", "left")
+        lex_d, mods_d = _neighbour_roles(resources, d)
+        joined = joined.join(lex_d, f"_p{d}", "left").join(mods_d, f"_p{d}", "left")
 
     v = F.col("_valence").cast(VALUE_TYPE)
     joined = joined.withColumn("_v", v)

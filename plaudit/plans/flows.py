@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from plaudit.operators import banks as bank_ops
 from plaudit.operators import cleaning, sentiment, topics
-from plaudit.session import shared_dir
+from plaudit.session import shared_dir, text_partitions
 from plaudit.sources.tables import Tables
 
 EXPORT_ID = "export_seq"
@@ -42,7 +42,7 @@ class ExportFlow:
         getattr(self, stage).write.mode("overwrite").parquet(path)
         table = self.tables.spark.read.parquet(path)
         if EXPORT_ID in table.columns:
-            table = table.repartition(EXPORT_ID).checkpoint()
+            table = table.repartition(text_partitions(self.tables.spark), EXPORT_ID).checkpoint()
         self.__dict__[stage] = table
         return table
 
@@ -56,8 +56,9 @@ class ExportFlow:
 
     @cached_property
     def clean(self) -> DataFrame:
-        shared_dir(self.tables.spark)
-        return cleaning.preprocess(self.raw).repartition(EXPORT_ID).checkpoint()
+        spark = self.tables.spark
+        shared_dir(spark)
+        return cleaning.preprocess(self.raw, text_partitions(spark)).checkpoint()
 
     @cached_property
     def nonempty(self) -> DataFrame:
@@ -69,8 +70,12 @@ class ExportFlow:
 
     @cached_property
     def tokens(self) -> DataFrame:
-        """(export_seq, tokens) for every non-empty clean review."""
-        return topics.topic_tokens(self.nonempty, EXPORT_ID, "review", self.resources)
+        """(export_seq, tokens) for every non-empty clean review.
+
+        Checkpointed: term counts, the review total, vectors and TF-IDF all
+        read it, in several branches and jobs.
+        """
+        return topics.topic_tokens(self.nonempty, EXPORT_ID, "review", self.resources).checkpoint()
 
     @cached_property
     def tokenized(self) -> DataFrame:
@@ -82,7 +87,8 @@ class ExportFlow:
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return topics.vocabulary(self.ngram_counts, topics.review_total(self.tokens), EXPORT_ID)
+        """Checkpointed: it is joined, counted and read as model parameters."""
+        return topics.vocabulary(self.ngram_counts, topics.review_total(self.tokens), EXPORT_ID).checkpoint()
 
     @cached_property
     def tfidf(self) -> DataFrame:
@@ -109,13 +115,14 @@ class FactTopics:
     @cached_property
     def training(self) -> DataFrame:
         facts = self.tables.review_facts.select(FACT_ID, "review_text", "topic_cluster")
-        shared_dir(self.tables.spark)
+        spark = self.tables.spark
+        shared_dir(spark)
         return facts.filter(F.col("review_text").isNotNull() & F.col("topic_cluster").isNotNull()) \
-            .repartition(FACT_ID).checkpoint()
+            .repartition(text_partitions(spark), FACT_ID).checkpoint()
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return topics.topic_tokens(self.training, FACT_ID, "review_text", self.resources)
+        return topics.topic_tokens(self.training, FACT_ID, "review_text", self.resources).checkpoint()
 
     @cached_property
     def members(self) -> DataFrame:
@@ -129,7 +136,7 @@ class FactTopics:
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return topics.vocabulary(self.ngram_counts, topics.review_total(self.tokens), FACT_ID)
+        return topics.vocabulary(self.ngram_counts, topics.review_total(self.tokens), FACT_ID).checkpoint()
 
     @cached_property
     def tfidf(self) -> DataFrame:

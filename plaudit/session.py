@@ -50,3 +50,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def text_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy per-review text work.
+
+    An explicit count (``spark.sql.shuffle.partitions``, at least the default
+    parallelism) keeps adaptive execution from merging a few megabytes of
+    text into one task: regex cleaning, tokenising and scoring cost CPU in
+    proportion to rows, not shuffle bytes.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -19,6 +19,7 @@ from plaudit.operators import payloads as payload_ops
 from plaudit.operators import sentiment
 from plaudit.operators.banks import tag_bank
 from plaudit.operators.resources import Resources
+from plaudit.session import text_partitions
 from plaudit.streaming.io import read_batches, write_batch_partition
 from plaudit.streaming.newest import newest_versions
 
@@ -65,7 +66,7 @@ def score_payloads(rows: DataFrame, apps: DataFrame, resources: Resources) -> Da
                                          clean_text(F.col("content")).alias("review"))
     tagged = tagged.filter(F.col("review") != "").dropDuplicates(["review_uid", "fetched_at"])
     keyed = tagged.withColumn("_id", F.struct("review_uid", "fetched_at"))
-    text = keyed.select("_id", "review").repartition("_id")
+    text = keyed.select("_id", "review").repartition(text_partitions(rows.sparkSession), "_id")
     scores = sentiment.score_sentiment(text, resources, "_id", "review").drop("review")
     return keyed.join(scores, "_id", "inner").select(*SCORED_SCHEMA.fieldNames())
 
@@ -149,7 +150,8 @@ def label_rows(rows: DataFrame, resources: Resources) -> DataFrame:
     nowhere, even if an older version had text.
     """
     cleaned = rows.select("review_uid", "fetched_at", "bank", clean_text(F.col("content")).alias("review"))
-    text = cleaned.filter(F.col("review") != "").select("review_uid", "review").repartition("review_uid")
+    text = cleaned.filter(F.col("review") != "").select("review_uid", "review") \
+        .repartition(text_partitions(rows.sparkSession), "review_uid")
     scored = sentiment.score_sentiment(text, resources, "review_uid", "review") \
         .select("review_uid", "sentiment_label")
     return cleaned.join(scored, "review_uid", "left").select(*LABEL_LOG.fieldNames())

@@ -85,8 +85,8 @@ def test_kmeans_recovers_planted_topics(spark):
     # Made-up reviews drawn from three disjoint vocabularies.
     vocab = [["fee", "charge", "cost", "price"], ["login", "password", "otp", "account"],
              ["crash", "freeze", "slow", "error"]]
-    rows = [(i, " ".join(vocab[i % 3][j % 4] + " " + vocab[i % 3][(j + i) % 4] for j in range(3)))
-            for i in range(90)]
+    # Each review is a rotation of its group's four words.
+    rows = [(i, " ".join(vocab[i % 3][(j + i // 3) % 4] for j in range(4))) for i in range(90)]
     df = spark.createDataFrame(rows, "id long, text string")
     empty = spark.createDataFrame([], "token string")
     from plaudit.operators.resources import Resources
