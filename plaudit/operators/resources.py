@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 @dataclass
@@ -21,18 +20,3 @@ class Resources:
     modifiers: DataFrame    # token STRING, kind STRING, increment DECIMAL(4,3)
     stop_words: DataFrame   # token STRING
     lemmas: DataFrame       # form STRING, lemma STRING
-
-    def token_roles(self) -> DataFrame:
-        """One row per token that is a lexicon word, a booster or a negator.
-
-        Columns: token, valence (null when not in the lexicon), booster
-        increment (null when not a booster), is_negator.
-        """
-        lex = self.lexicon.select("token", F.col("valence").cast("decimal(38,18)").alias("valence"))
-        mods = self.modifiers.select(
-            "token",
-            F.when(F.col("kind") == "booster", F.col("increment").cast("decimal(38,18)")).alias("increment"),
-            (F.col("kind") == "negator").alias("is_negator"))
-        return (lex.join(mods, "token", "full_outer")
-                .select("token", "valence", "increment",
-                        F.coalesce("is_negator", F.lit(False)).alias("is_negator")))

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.labels import topic_label
 from plaudit.functions.text import word_tokens
+from plaudit.operators.ordering import ordered_positions
 from plaudit.operators.resources import Resources
+from plaudit.session import text_partitions
 
 MIN_DF = 5          # a term must occur in at least this many reviews
 MAX_DF_SHARE = 0.85  # ... and in at most this share of them
@@ -80,15 +82,18 @@ def vocabulary(counts: DataFrame, n_reviews: DataFrame, id_col: str,
     """(term, term_index, df, n): terms in min_df..max_df_share*n reviews.
 
     ``n_reviews`` is the one-row count from ``review_total``; it enters as a
-    scalar subquery.  term_index numbers the kept terms from 0 in code-point
-    order.  The numbering window runs over the vocabulary (terms, not
-    reviews), whose size is bounded by the language rather than the data.
+    scalar subquery.  Document frequencies are partial + final counts.
+    term_index numbers the kept terms from 0 in code-point order, in
+    parallel over range partitions of the vocabulary (see
+    ``ordered_positions``), since bigrams make the vocabulary grow with the
+    corpus.
     """
     n = n_reviews.select("n").scalar()
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    kept = df.filter((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df_share) * n))
-    index = (F.row_number().over(Window.orderBy("term")) - 1).cast("int")
-    return kept.select("term", index.alias("term_index"), "df", n.cast("long").alias("n"))
+    kept = df.filter((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df_share) * n)) \
+        .select("term", "df", n.cast("long").alias("n"))
+    indexed = ordered_positions(kept, "term", text_partitions(counts.sparkSession), "term_index")
+    return indexed.select("term", F.col("term_index").cast("int"), "df", "n")
 
 
 def idf(vocab: DataFrame) -> DataFrame:
