@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plaudit.session import checkpointed
+
 
 def ordered_positions(df: DataFrame, order_col: str, partitions: int, name: str = "position") -> DataFrame:
     """Add ``name`` = 0, 1, 2, ... in ascending ``order_col`` order.
@@ -15,7 +17,7 @@ def ordered_positions(df: DataFrame, order_col: str, partitions: int, name: str
     numbered inside their own partition.  Every step is parallel, and no
     task holds more than one range partition.
     """
-    ranged = df.repartitionByRange(partitions, order_col).checkpoint()
+    ranged = checkpointed(df.repartitionByRange(partitions, order_col))
     with_part = ranged.withColumn("_part", F.spark_partition_id())
     sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -60,7 +60,7 @@ def _neighbour_roles(resources: Resources, d: int) -> tuple[DataFrame, DataFrame
     return lex, mods
 
 
-def token_values(df: DataFrame, id_col: str, text_col: str, resources: Resources) -> DataFrame:
+def token_values(df: DataFrame, id_col: str | list[str], text_col: str, resources: Resources) -> DataFrame:
     """One row per (review, token) with the token's final value ``_v``.
 
     Reviews without tokens keep one row with null token and value.
@@ -71,10 +71,11 @@ def token_values(df: DataFrame, id_col: str, text_col: str, resources: Resources
         F.when(i >= 1, F.get(F.col("_toks"), i - 1)).alias("p1"),
         F.when(i >= 2, F.get(F.col("_toks"), i - 2)).alias("p2"),
         F.when(i >= 3, F.get(F.col("_toks"), i - 3)).alias("p3")))
-    exploded = (df.select(F.col(id_col), toks.alias("_toks"))
-                .select(F.col(id_col), (F.array_position("_toks", "but") - 1).alias("_but"),
+    ids = [id_col] if isinstance(id_col, str) else list(id_col)
+    exploded = (df.select(*ids, toks.alias("_toks"))
+                .select(*ids, (F.array_position("_toks", "but") - 1).alias("_but"),
                         F.explode_outer(ctx).alias("_c"))
-                .select(id_col, "_but", "_c.pos", "_c.tok", F.col("_c.p1").alias("_p1"),
+                .select(*ids, "_but", "_c.pos", "_c.tok", F.col("_c.p1").alias("_p1"),
                         F.col("_c.p2").alias("_p2"), F.col("_c.p3").alias("_p3")))
     lex = resources.lexicon.select(F.col("token").alias("tok"), F.col("valence").alias("_valence"))
     joined = exploded.join(lex, "tok", "left")
@@ -99,21 +100,23 @@ def token_values(df: DataFrame, id_col: str, text_col: str, resources: Resources
            .otherwise(F.col("_v")))
     # Non-lexicon tokens are worth 0; a missing token (no tokens at all) stays null.
     value = F.when(F.col("tok").isNotNull(), F.coalesce(but.cast(VALUE_TYPE), F.lit(0).cast(VALUE_TYPE)))
-    return joined.select(id_col, "pos", "tok", value.alias("_v"))
+    return joined.select(*ids, "pos", "tok", value.alias("_v"))
 
 
-def score_sentiment(df: DataFrame, resources: Resources, id_col: str,
+def score_sentiment(df: DataFrame, resources: Resources, id_col: str | list[str],
                     text_col: str = "review") -> DataFrame:
     """Add compound, positive, negative and neutral scores, label and number.
 
-    ``id_col`` must be unique.  All input columns are kept.  Scores are
+    ``id_col`` (one column or a list) must identify rows.  All input
+    columns are kept.  Scores are
     summed per id and joined back to ``df``; pass ``df`` hash-partitioned on
     the id (and read from a checkpoint or table when it carries columns
     beyond id and text) so that neither step shuffles again.
     """
-    values = token_values(df.select(id_col, text_col), id_col, text_col, resources)
+    ids = [id_col] if isinstance(id_col, str) else list(id_col)
+    values = token_values(df.select(*ids, text_col), ids, text_col, resources)
     v = F.col("_v")
-    sums = values.groupBy(id_col).agg(
+    sums = values.groupBy(*ids).agg(
         F.sum(v).alias("_s"),
         F.sum(F.when(v > 0, v + 1)).alias("_pos"),
         F.sum(F.when(v < 0, 1 - v)).alias("_neg"),
@@ -127,10 +130,10 @@ def score_sentiment(df: DataFrame, resources: Resources, id_col: str,
 
     def share(x):
         return F.when(total > 0, round_double(x / total, 3)).otherwise(F.lit(0.0))
-    scores = sums.select(id_col, compound.alias("compound_score"),
+    scores = sums.select(*ids, compound.alias("compound_score"),
                          share(p).alias("positive_score"), share(n).alias("negative_score"),
                          share(z).alias("neutral_score"))
-    scored = df.join(scores, id_col, "inner")
+    scored = df.join(scores, ids, "inner")
     label = sentiment_label(F.col("compound_score"))
     return scored.withColumn("sentiment_label", label) \
         .withColumn("sentiment_numeric", sentiment_numeric(F.col("sentiment_label")))

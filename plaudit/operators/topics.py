@@ -170,10 +170,9 @@ def nearest_centroid(weights: DataFrame, reviews: DataFrame, centroid_weights: D
         .groupBy(id_col, "topic_cluster").agg(F.sum(F.col("weight") * F.col("_cw")).alias("_xc"))
     sharing = dots.join(norms, "topic_cluster", "inner") \
         .select(id_col, "topic_cluster", (F.col("_cc") - 2 * F.col("_xc")).alias("_score"))
-    # The lightest centroid enters as two scalar subqueries (one value each).
-    lightest = norms.orderBy("_cc", "topic_cluster").limit(1)
-    fallback = F.struct(lightest.select("_cc").scalar().alias("_score"),
-                        lightest.select("topic_cluster").scalar().alias("topic_cluster"))
+    # The lightest centroid enters as one scalar subquery.
+    lightest = norms.select(F.min(F.struct(F.col("_cc").alias("_score"), "topic_cluster")).alias("_l"))
+    fallback = lightest.select("_l").scalar()
     best_sharing = sharing.groupBy(id_col).agg(F.min(F.struct("_score", "topic_cluster")).alias("_b"))
     best = F.when(F.col("_b").isNull() | (fallback < F.col("_b")), fallback).otherwise(F.col("_b"))
     with_norm = reviews.select(id_col).join(best_sharing, id_col, "left") \

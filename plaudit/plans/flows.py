@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from plaudit.operators import banks as bank_ops
 from plaudit.operators import cleaning, sentiment, topics
-from plaudit.session import shared_dir, text_partitions
+from plaudit.session import checkpointed, shared_dir, text_partitions
 from plaudit.sources.tables import Tables
 
 EXPORT_ID = "export_seq"
@@ -42,7 +42,7 @@ class ExportFlow:
         getattr(self, stage).write.mode("overwrite").parquet(path)
         table = self.tables.spark.read.parquet(path)
         if EXPORT_ID in table.columns:
-            table = table.repartition(text_partitions(self.tables.spark), EXPORT_ID).checkpoint()
+            table = checkpointed(table.repartition(text_partitions(self.tables.spark), EXPORT_ID))
         self.__dict__[stage] = table
         return table
 
@@ -58,7 +58,7 @@ class ExportFlow:
     def clean(self) -> DataFrame:
         spark = self.tables.spark
         shared_dir(spark)
-        return cleaning.preprocess(self.raw, text_partitions(spark)).checkpoint()
+        return checkpointed(cleaning.preprocess(self.raw, text_partitions(spark)))
 
     @cached_property
     def nonempty(self) -> DataFrame:
@@ -75,7 +75,7 @@ class ExportFlow:
         Checkpointed: term counts, the review total, vectors and TF-IDF all
         read it, in several branches and jobs.
         """
-        return topics.topic_tokens(self.nonempty, EXPORT_ID, "review", self.resources).checkpoint()
+        return checkpointed(topics.topic_tokens(self.nonempty, EXPORT_ID, "review", self.resources))
 
     @cached_property
     def tokenized(self) -> DataFrame:
@@ -88,7 +88,7 @@ class ExportFlow:
     @cached_property
     def vocabulary(self) -> DataFrame:
         """Checkpointed: it is joined, counted and read as model parameters."""
-        return topics.vocabulary(self.ngram_counts, topics.review_total(self.tokens), EXPORT_ID).checkpoint()
+        return checkpointed(topics.vocabulary(self.ngram_counts, topics.review_total(self.tokens), EXPORT_ID))
 
     @cached_property
     def tfidf(self) -> DataFrame:
@@ -117,12 +117,13 @@ class FactTopics:
         facts = self.tables.review_facts.select(FACT_ID, "review_text", "topic_cluster")
         spark = self.tables.spark
         shared_dir(spark)
-        return facts.filter(F.col("review_text").isNotNull() & F.col("topic_cluster").isNotNull()) \
-            .repartition(text_partitions(spark), FACT_ID).checkpoint()
+        return checkpointed(
+            facts.filter(F.col("review_text").isNotNull() & F.col("topic_cluster").isNotNull())
+            .repartition(text_partitions(spark), FACT_ID))
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return topics.topic_tokens(self.training, FACT_ID, "review_text", self.resources).checkpoint()
+        return checkpointed(topics.topic_tokens(self.training, FACT_ID, "review_text", self.resources))
 
     @cached_property
     def members(self) -> DataFrame:
@@ -136,7 +137,7 @@ class FactTopics:
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return topics.vocabulary(self.ngram_counts, topics.review_total(self.tokens), FACT_ID).checkpoint()
+        return checkpointed(topics.vocabulary(self.ngram_counts, topics.review_total(self.tokens), FACT_ID))
 
     @cached_property
     def tfidf(self) -> DataFrame:
@@ -144,7 +145,8 @@ class FactTopics:
 
     @cached_property
     def centroids(self) -> DataFrame:
-        return topics.centroids(self.tfidf, self.members, FACT_ID)
+        """Checkpointed: k x vocabulary rows, read by several branches."""
+        return checkpointed(topics.centroids(self.tfidf, self.members, FACT_ID))
 
     @cached_property
     def keywords(self) -> DataFrame:

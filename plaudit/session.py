@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; callers may override any of them.
 DEFAULT_CONF = {
@@ -61,3 +62,19 @@ def text_partitions(spark: SparkSession) -> int:
     proportion to rows, not shuffle bytes.
     """
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` in the shared checkpoint folder.
+
+    The rows are kept (memory, spilling to disk) while the checkpoint is
+    written, so the plan runs once rather than once for the count and again
+    for the files; the copy is released when the files are complete.  The
+    result keeps ``df``'s partitioning and no longer depends on its lineage.
+    """
+    shared_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

@@ -62,13 +62,13 @@ def score_payloads(rows: DataFrame, apps: DataFrame, resources: Resources) -> Da
     Rows whose cleaned text is empty are dropped; rows equal in review_uid
     and fetched_at are copies and give one row.
     """
-    tagged = tag_bank(rows, apps).select("review_uid", "fetched_at", "bank",
-                                         clean_text(F.col("content")).alias("review"))
-    tagged = tagged.filter(F.col("review") != "").dropDuplicates(["review_uid", "fetched_at"])
-    keyed = tagged.withColumn("_id", F.struct("review_uid", "fetched_at"))
-    text = keyed.select("_id", "review").repartition(text_partitions(rows.sparkSession), "_id")
-    scores = sentiment.score_sentiment(text, resources, "_id", "review").drop("review")
-    return keyed.join(scores, "_id", "inner").select(*SCORED_SCHEMA.fieldNames())
+    key = ["review_uid", "fetched_at"]
+    tagged = tag_bank(rows, apps).repartition(text_partitions(rows.sparkSession), *key)
+    cleaned = tagged.select(*key, "bank", clean_text(F.col("content")).alias("review"))
+    # Copies are dropped within the partitioning above, so no further shuffle.
+    distinct = cleaned.filter(F.col("review") != "").dropDuplicates(key)
+    scored = sentiment.score_sentiment(distinct, resources, key, "review")
+    return scored.select(*SCORED_SCHEMA.fieldNames())
 
 
 def start_scoring(stream: DataFrame, apps: DataFrame, resources: Resources, out_path: str,
