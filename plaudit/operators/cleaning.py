@@ -8,6 +8,8 @@ surviving copy with a bad date takes its duplicates with it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,26 @@ def require_columns(df: DataFrame, names: list[str]) -> DataFrame:
     return df
 
 
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Delete header characters outside [a-zA-Z0-9_], then lower-case.
+
+    'Unnamed: 0' becomes 'unnamed0' and 'Compound_Score' 'compound_score'.
+    Two headers that normalise to the same name are an error.
+    """
+    names = [re.sub(r"[^a-zA-Z0-9_]", "", c).lower().strip() for c in df.columns]
+    clashes = sorted({n for n in names if names.count(n) > 1})
+    if clashes:
+        raise ValueError(f"headers normalise to the same name: {', '.join(clashes)}")
+    return df.toDF(*names)
+
+
+def project_columns(df: DataFrame, renames: dict[str, str] | None = None,
+                    keep: list[str] | None = None) -> DataFrame:
+    """Rename columns (absent ones ignored), then keep ``keep`` in that order."""
+    out = df.withColumnsRenamed({k: v for k, v in (renames or {}).items() if k in df.columns})
+    return out.select(*keep) if keep else out
+
+
 def coerce_types(raw: DataFrame) -> DataFrame:
     """Typed rating (INT) and date (TIMESTAMP_NTZ); null when unparseable."""
     return raw.withColumns({"rating": parse_rating(F.col("rating")),
