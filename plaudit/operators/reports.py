@@ -176,6 +176,18 @@ def rating_sentiment_crosstab(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("rating", "sentiment_label").agg(F.count(F.lit(1)).alias("n_reviews"))
 
 
+def bank_topic_share(reviews: DataFrame, banks: DataFrame) -> DataFrame:
+    """What each bank's reviews are about: reviews per stored topic and the
+    topic's share of the bank's reviews, ranked within the bank."""
+    counts = with_bank_names(reviews, banks).groupBy("bank_name", "topic_cluster", "topic_label") \
+        .agg(F.count(F.lit(1)).alias("n_reviews"))
+    bank_total = F.sum("n_reviews").over(Window.partitionBy("bank_name"))
+    order = Window.partitionBy("bank_name").orderBy(F.desc("n_reviews"), F.asc_nulls_last("topic_cluster"),
+                                                    F.asc_nulls_last("topic_label"))
+    return counts.withColumn("share", F.col("n_reviews") / bank_total) \
+        .withColumn("rank", F.row_number().over(order).cast("int"))
+
+
 def topic_sentiment_mix(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("topic_cluster").agg(
         F.count(F.lit(1)).alias("n_reviews"), *_label_counts(),

@@ -25,6 +25,7 @@ MAX_DF_SHARE = 0.85  # ... and in at most this share of them
 TOP_KEYWORDS = 10
 MIN_TOKEN_CHARS = 3  # topic tokens are longer than two characters
 MIN_TERM_CHARS = 2   # vectoriser ignores one-character tokens
+TIE_DECIMALS = 12    # floating-point sums are compared at this precision
 
 
 def topic_tokens(df: DataFrame, id_col: str, text_col: str, resources: Resources) -> DataFrame:
@@ -128,10 +129,12 @@ def centroids(weights: DataFrame, assignment: DataFrame, id_col: str) -> DataFra
 def top_terms(centroid_weights: DataFrame, n: int = TOP_KEYWORDS) -> DataFrame:
     """(topic_cluster, rank, term, weight): the n heaviest positive terms.
 
-    Ties break by term in code-point order.  ``row_number() <= n`` lets
-    Spark cut each cluster to n rows on the map side before shuffling.
+    Ties break by term in code-point order; weights are compared at twelve
+    decimals, so sums that differ only by floating-point summation order
+    count as ties.  ``row_number() <= n`` lets Spark cut each cluster to n
+    rows on the map side before shuffling.
     """
-    order = Window.partitionBy("topic_cluster").orderBy(F.desc("weight"), F.asc("term"))
+    order = Window.partitionBy("topic_cluster").orderBy(F.desc(F.round("weight", TIE_DECIMALS)), F.asc("term"))
     ranked = centroid_weights.filter(F.col("weight") > 0) \
         .withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.filter(F.col("rank") <= n).select("topic_cluster", "rank", "term", "weight")
@@ -168,12 +171,15 @@ def nearest_centroid(weights: DataFrame, reviews: DataFrame, centroid_weights: D
     review_norm = weights.groupBy(id_col).agg(F.sum(F.col("weight") * F.col("weight")).alias("_xx"))
     dots = weights.join(centroid_weights.withColumnRenamed("weight", "_cw"), "term", "inner") \
         .groupBy(id_col, "topic_cluster").agg(F.sum(F.col("weight") * F.col("_cw")).alias("_xc"))
+
+    def candidate(score):
+        # Compared on the rounded score, then the cluster id; the exact score is carried along.
+        return F.struct(F.round(score, TIE_DECIMALS).alias("_key"), F.col("topic_cluster"), score.alias("_score"))
     sharing = dots.join(norms, "topic_cluster", "inner") \
-        .select(id_col, "topic_cluster", (F.col("_cc") - 2 * F.col("_xc")).alias("_score"))
+        .select(id_col, candidate(F.col("_cc") - 2 * F.col("_xc")).alias("_c"))
     # The lightest centroid enters as one scalar subquery.
-    lightest = norms.select(F.min(F.struct(F.col("_cc").alias("_score"), "topic_cluster")).alias("_l"))
-    fallback = lightest.select("_l").scalar()
-    best_sharing = sharing.groupBy(id_col).agg(F.min(F.struct("_score", "topic_cluster")).alias("_b"))
+    fallback = norms.select(F.min(candidate(F.col("_cc"))).alias("_l")).select("_l").scalar()
+    best_sharing = sharing.groupBy(id_col).agg(F.min("_c").alias("_b"))
     best = F.when(F.col("_b").isNull() | (fallback < F.col("_b")), fallback).otherwise(F.col("_b"))
     with_norm = reviews.select(id_col).join(best_sharing, id_col, "left") \
         .join(review_norm, id_col, "left").withColumn("_b", best)

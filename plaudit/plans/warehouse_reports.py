@@ -86,6 +86,11 @@ def rating_sentiment_crosstab(spark: SparkSession, root: str) -> DataFrame:
     return reports.rating_sentiment_crosstab(Tables(spark, root).review_facts)
 
 
+def bank_topic_share(spark: SparkSession, root: str) -> DataFrame:
+    facts, banks = _t(spark, root)
+    return reports.bank_topic_share(facts, banks)
+
+
 def topic_sentiment_mix(spark: SparkSession, root: str) -> DataFrame:
     return reports.topic_sentiment_mix(Tables(spark, root).review_facts)
 
@@ -222,6 +227,15 @@ FROM (SELECT b.bank_name, r.topic_label, count(*) AS n_reviews
       WHERE r.sentiment_label = 'NEGATIVE' GROUP BY 1, 2)
 """
 
+BANK_TOPIC_SHARE_SQL = """
+SELECT bank_name, topic_cluster, topic_label, n_reviews,
+       n_reviews / sum(n_reviews) OVER (PARTITION BY bank_name) AS share,
+       CAST(row_number() OVER (PARTITION BY bank_name ORDER BY n_reviews DESC, topic_cluster NULLS LAST,
+                               topic_label NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT b.bank_name, r.topic_cluster, r.topic_label, count(*) AS n_reviews
+      FROM review_facts r JOIN warehouse_banks b ON r.bank_id = b.bank_id GROUP BY 1, 2, 3)
+"""
+
 RATING_SENTIMENT_CROSSTAB_SQL = """
 SELECT rating, sentiment_label, count(*) AS n_reviews FROM review_facts GROUP BY 1, 2
 """

@@ -20,6 +20,7 @@ PAIRS = [
     (wr.negative_topics_by_bank, wr.NEGATIVE_TOPICS_BY_BANK_SQL),
     (wr.rating_sentiment_crosstab, wr.RATING_SENTIMENT_CROSSTAB_SQL),
     (wr.topic_sentiment_mix, wr.TOPIC_SENTIMENT_MIX_SQL),
+    (wr.bank_topic_share, wr.BANK_TOPIC_SHARE_SQL),
     (wr.label_score_mismatches, wr.LABEL_SCORE_MISMATCHES_SQL),
     (wr.deduplicate_warehouse_reviews, wr.DEDUPLICATE_WAREHOUSE_REVIEWS_SQL),
     (wr.warehouse_constraint_violations, wr.WAREHOUSE_CONSTRAINT_VIOLATIONS_SQL),
