@@ -1,9 +1,9 @@
 """Export-stage cleaning: typing, deduplication, null drop, KPI, text.
 
-The reference order of steps matters and is kept: rename/check, coerce,
-deduplicate on the *raw* text, drop incomplete rows, measure missing data,
-clean the text, project.  Deduplicating before the null drop means a
-surviving copy with a bad date takes its duplicates with it.
+The order of steps matters: check columns, coerce, deduplicate on the *raw*
+text, drop incomplete rows, measure missing data, clean the text, project.
+Deduplicating before the null drop means a surviving copy with a bad date
+takes its duplicates with it.
 """
 
 from __future__ import annotations

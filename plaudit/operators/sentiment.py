@@ -15,8 +15,8 @@ Rules, applied to cleaned (lower-case, punctuation-free) text:
    values and Z the number of zeros, the positive, negative and neutral
    shares are P, N and Z over P + N + Z, rounded to three decimals.
 
-Capitalisation, punctuation and emoticon rules of the original method cannot
-fire on cleaned text and are not modelled.
+Capitalisation, punctuation and emoticon rules cannot fire on cleaned text
+and are not modelled.
 
 Plan shape: each review's tokens are zipped with their three predecessors in
 the row, exploded, and joined to the lexicon and the modifiers by broadcast
