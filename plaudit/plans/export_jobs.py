@@ -109,9 +109,13 @@ def preprocess_stage_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_stage_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Write review_exports as a CSV folder and read it back with its schema."""
+    """Write review_exports as a CSV folder and read it back with its schema.
+
+    The folder is new for each run; writing replaces any output already in
+    it, so a retried run leaves one copy.
+    """
     path = fresh_dir(spark, "csv-stage")
-    write_stage_csv(Tables(spark, root).review_exports, path)
+    write_stage_csv(Tables(spark, root).review_exports, path, replace=True)
     return read_stage_csv(spark, path, REVIEW_EXPORT)
 
 

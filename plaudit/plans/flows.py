@@ -39,7 +39,7 @@ class ExportFlow:
         not from the raw exports) and keeps the stage for other tools.  Must
         be called before later stages are first used.
         """
-        getattr(self, stage).write.mode("overwrite").parquet(path)
+        getattr(self, stage).write.mode("errorifexists").parquet(path)
         table = self.tables.spark.read.parquet(path)
         if EXPORT_ID in table.columns:
             table = checkpointed(table.repartition(text_partitions(self.tables.spark), EXPORT_ID))

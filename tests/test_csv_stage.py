@@ -21,7 +21,7 @@ def test_round_trip_is_exact(spark):
     df = spark.createDataFrame(TRICKY, REVIEW_EXPORT)
     path = fresh_dir(spark, "csv")
     write_stage_csv(df, path)
-    write_stage_csv(df, path)   # replacing earlier output
+    write_stage_csv(df, path, replace=True)   # replacing the output written just above
     back = read_stage_csv(spark, path, REVIEW_EXPORT)
     assert sorted(back.collect()) == sorted(df.collect())
 
