@@ -20,11 +20,11 @@ and are not modelled.
 
 Plan shape: each review's tokens are zipped with their three predecessors in
 the row, exploded, and joined to the lexicon and the modifiers by broadcast
-hash joins; values are computed with decimal
-arithmetic, so summation order cannot move a score across a threshold; the
-rows are then summed per review.  Lexicon and modifiers are joined as they
-are (each a broadcast of a small table), never combined by a shuffle.  When the input is hash-partitioned on the
-review id the final aggregate needs no shuffle at all.
+hash joins (each a small table joined as it is, never combined by a
+shuffle).  Values are computed with decimal arithmetic, so summation order
+cannot move a score across a threshold, and summed per review.  When the
+input is hash-partitioned on the review id, neither the per-review sum nor
+the join back to the review rows shuffles.
 """
 
 from __future__ import annotations
@@ -46,10 +46,6 @@ BEFORE_BUT, AFTER_BUT = Decimal("0.5"), Decimal("1.5")
 NORMALISATION_ALPHA = 15.0
 VALUE_TYPE = "decimal(24,12)"
 
-SCORE_COLUMNS = ["sentiment_label", "compound_score", "positive_score",
-                 "negative_score", "neutral_score", "sentiment_numeric"]
-
-
 def _neighbour_roles(resources: Resources, d: int) -> tuple[DataFrame, DataFrame]:
     """Lexicon membership and modifier role of the token d places earlier."""
     lex = resources.lexicon.select(F.col("token").alias(f"_p{d}"), F.lit(True).alias(f"_lex{d}"))
@@ -108,10 +104,10 @@ def score_sentiment(df: DataFrame, resources: Resources, id_col: str | list[str]
     """Add compound, positive, negative and neutral scores, label and number.
 
     ``id_col`` (one column or a list) must identify rows.  All input
-    columns are kept.  Scores are
-    summed per id and joined back to ``df``; pass ``df`` hash-partitioned on
-    the id (and read from a checkpoint or table when it carries columns
-    beyond id and text) so that neither step shuffles again.
+    columns are kept.  Scores are summed per id and joined back to ``df``;
+    pass ``df`` hash-partitioned on the id (and read from a checkpoint or a
+    table when it carries columns beyond id and text) so that neither step
+    shuffles again.
     """
     ids = [id_col] if isinstance(id_col, str) else list(id_col)
     values = token_values(df.select(*ids, text_col), ids, text_col, resources)

@@ -134,7 +134,8 @@ def top_terms(centroid_weights: DataFrame, n: int = TOP_KEYWORDS) -> DataFrame:
     count as ties.  ``row_number() <= n`` lets Spark cut each cluster to n
     rows on the map side before shuffling.
     """
-    order = Window.partitionBy("topic_cluster").orderBy(F.desc(F.round("weight", TIE_DECIMALS)), F.asc("term"))
+    order = Window.partitionBy("topic_cluster").orderBy(F.desc(F.round("weight", TIE_DECIMALS)),
+                                                        F.asc("term"))
     ranked = centroid_weights.filter(F.col("weight") > 0) \
         .withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.filter(F.col("rank") <= n).select("topic_cluster", "rank", "term", "weight")
@@ -155,7 +156,7 @@ def topic_labels(keywords: DataFrame) -> DataFrame:
 
 
 def nearest_centroid(weights: DataFrame, reviews: DataFrame, centroid_weights: DataFrame,
-                     id_col: str) -> DataFrame:
+                     id_col: str, clusters: DataFrame | None = None) -> DataFrame:
     """(id, topic_cluster, distance): the closest centroid of every review.
 
     Squared distance = |x|^2 + |c|^2 - 2 x.c.  Dot products come from a join
@@ -164,17 +165,22 @@ def nearest_centroid(weights: DataFrame, reviews: DataFrame, centroid_weights: D
     smallest |c|^2 (ties to the smaller id) is the only one that can win, so
     it is added as one extra candidate for every review.  Ties in distance
     go to the smaller cluster id.  ``reviews`` lists every id, including
-    zero vectors.
+    zero vectors.  ``clusters`` lists every cluster id; a cluster missing
+    from ``centroid_weights`` has the zero vector as its centroid.
     """
     norms = centroid_weights.groupBy("topic_cluster") \
         .agg(F.sum(F.col("weight") * F.col("weight")).alias("_cc"))
+    if clusters is not None:
+        norms = clusters.select("topic_cluster").distinct().join(norms, "topic_cluster", "left") \
+            .select("topic_cluster", F.coalesce(F.col("_cc"), F.lit(0.0)).alias("_cc"))
     review_norm = weights.groupBy(id_col).agg(F.sum(F.col("weight") * F.col("weight")).alias("_xx"))
     dots = weights.join(centroid_weights.withColumnRenamed("weight", "_cw"), "term", "inner") \
         .groupBy(id_col, "topic_cluster").agg(F.sum(F.col("weight") * F.col("_cw")).alias("_xc"))
 
     def candidate(score):
-        # Compared on the rounded score, then the cluster id; the exact score is carried along.
-        return F.struct(F.round(score, TIE_DECIMALS).alias("_key"), F.col("topic_cluster"), score.alias("_score"))
+        # Compared on the rounded score, then the cluster id; the exact score rides along.
+        return F.struct(F.round(score, TIE_DECIMALS).alias("_key"), F.col("topic_cluster"),
+                        score.alias("_score"))
     sharing = dots.join(norms, "topic_cluster", "inner") \
         .select(id_col, candidate(F.col("_cc") - 2 * F.col("_xc")).alias("_c"))
     # The lightest centroid enters as one scalar subquery.

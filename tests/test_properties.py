@@ -48,3 +48,34 @@ def test_assigned_ids_are_consecutive_in_order(spark, seqs, bucket_rows, start):
     got = [r["review_id"] for r in wh.assign_ids(df, "export_seq", start, bucket_rows=bucket_rows)
            .orderBy("export_seq").collect()]
     assert got == list(range(start + 1, start + 1 + len(seqs)))
+
+
+WORDS = ["good", "bad", "not", "very", "slightly", "but", "ok", "app", "x", "never"]
+
+
+@SLOW
+@given(st.lists(st.lists(st.sampled_from(WORDS), max_size=10), min_size=1, max_size=12))
+def test_sentiment_matches_the_rules(spark, texts):
+    from pyspark.sql import functions as F
+
+    from plaudit.operators.resources import Resources
+    from plaudit.operators.sentiment import score_sentiment
+    from tests import brute
+    # A made-up lexicon: 'good' = 2, 'bad' = -2; boosters 'very', 'slightly'; negators 'not', 'never'.
+    lexicon = spark.createDataFrame([("good", 2.0), ("bad", -2.0)], "token string, v double") \
+        .select("token", F.col("v").cast("decimal(3,2)").alias("valence"))
+    modifiers = spark.createDataFrame(
+        [("very", "booster", 0.293), ("slightly", "booster", -0.293), ("not", "negator", None),
+         ("never", "negator", None)], "token string, kind string, i double") \
+        .select("token", "kind", F.col("i").cast("decimal(4,3)").alias("increment"))
+    res = Resources(lexicon, modifiers, spark.createDataFrame([], "token string"),
+                    spark.createDataFrame([], "form string, lemma string"))
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    got = {r["id"]: r for r in score_sentiment(spark.createDataFrame(rows, "id long, review string"),
+                                               res, "id").collect()}
+    for i, text in rows:
+        want = brute.score(text, {"good": 2, "bad": -2}, {"very": "0.293", "slightly": "-0.293"},
+                           {"not", "never"})
+        r = got[i]
+        assert -1 <= r["compound_score"] <= 1
+        assert (r["compound_score"], r["positive_score"], r["negative_score"], r["neutral_score"]) == want

@@ -30,7 +30,7 @@ def _facts_expected(root):
             cents.setdefault(c, {}).setdefault(t, 0.0)
             cents[c][t] += w
     sizes = pd.Series(list(members.values())).value_counts().to_dict()
-    cents = {c: {t: w / sizes[c] for t, w in ws.items()} for c, ws in cents.items()}
+    cents = {c: {t: w / sizes[c] for t, w in cents.get(c, {}).items()} for c in sizes}
     return exp, cents, vocab_df, n
 
 
@@ -51,7 +51,10 @@ def test_warehouse_keywords_and_labels(spark, facts_case):
     labels = {r["topic_cluster"]: r["topic_label"] for r in tj.warehouse_topic_labels(spark, root).collect()}
     for c in cents:
         terms = [got[(c, r)][0] for r in range(1, 11) if (c, r) in got]
-        assert labels[c] == f"Topic {c + 1}: " + " | ".join(terms)
+        if terms:
+            assert labels[c] == f"Topic {c + 1}: " + " | ".join(terms)
+        else:
+            assert c not in labels
 
 
 def test_manifest_document(spark, small_root):
@@ -81,6 +84,17 @@ def test_assign_new_reviews_to_nearest(spark, facts_case):
         assert dists[got[k][0]] == pytest.approx(best, abs=1e-9)
 
 
+def test_zero_centroid_is_a_candidate(spark):
+    weights = spark.createDataFrame([(1, "fee", 1.0)], "id long, term string, weight double")
+    reviews = spark.createDataFrame([(1,), (2,)], "id long")   # review 2 is a zero vector
+    cents = spark.createDataFrame([(0, "fee", 0.5), (0, "otp", 0.5)], "topic_cluster long, term string, weight double")
+    clusters = spark.createDataFrame([(0,), (1,)], "topic_cluster long")   # cluster 1 has a zero centroid
+    got = {r["id"]: (r["topic_cluster"], r["distance"])
+           for r in topics.nearest_centroid(weights, reviews, cents, "id", clusters).collect()}
+    assert got[1][0] == 0 and got[1][1] == pytest.approx(math.sqrt(0.5))
+    assert got[2] == (1, 0.0)
+
+
 def test_kmeans_recovers_planted_topics(spark):
     # Made-up reviews drawn from three disjoint vocabularies.
     vocab = [["fee", "charge", "cost", "price"], ["login", "password", "otp", "account"],
