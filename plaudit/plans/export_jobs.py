@@ -14,6 +14,7 @@ from plaudit.schemas import REVIEW_EXPORT
 from plaudit.session import fresh_dir
 from plaudit.sources.csv_stage import read_stage_csv, write_stage_csv
 from plaudit.sources.tables import Tables
+from plaudit.sources.warehouse import Warehouse
 
 SCORED_COLUMNS = ["export_seq", "bank", "source", "date", "rating", "review", "sentiment_label",
                   "compound_score", "positive_score", "negative_score", "neutral_score",
@@ -125,8 +126,27 @@ def unresolved_bank_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_bank_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Write the registry banks missing from the bank table into it.
+
+    The bank table is a copy of warehouse_banks in a new warehouse folder;
+    the upsert appends only the missing banks, so running it again adds
+    nothing.  Returns the bank table after the upsert.
+    """
     t = Tables(spark, root)
-    return bank_ops.upserted_banks(t.warehouse_banks, t.bank_apps)
+    warehouse = Warehouse(spark, fresh_dir(spark, "banks")).create()
+    warehouse.append_banks(t.warehouse_banks)
+    upsert_bank_table(warehouse, t.bank_apps)
+    return warehouse.banks()
+
+
+def upsert_bank_table(warehouse: Warehouse, apps: DataFrame) -> int:
+    """Append the registry banks missing from ``warehouse``; returns how many."""
+    spark = warehouse.spark
+    staged = fresh_dir(spark, "new-banks")
+    bank_ops.upsert_banks(warehouse.banks(), apps).write.parquet(staged)
+    new = spark.read.parquet(staged)
+    warehouse.append_banks(new)
+    return new.count()
 
 
 def resolve_review_bank_ids(spark: SparkSession, root: str) -> DataFrame:
