@@ -39,3 +39,18 @@ def test_per_review_text_work_reuses_one_partitioning(spark, small_root, job):
         assert "Scan ExistingRDD" in plan
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+@pytest.mark.parametrize("job,partial", [(ej.dedup_review_exports, "partial_min"),
+                                         (ej.duplicate_review_groups, "partial_count"),
+                                         (wr.sentiment_pivot, "partial_count")])
+def test_keep_first_aggregates_combine_on_the_map_side(spark, small_root, job, partial):
+    """A key holding a large share of the rows is reduced before the shuffle."""
+    assert partial in _plan(job(spark, small_root))
+
+
+def test_latest_version_combines_on_the_map_side(spark, small_root):
+    from plaudit.operators.payloads import latest_payloads
+    from plaudit.sources.tables import Tables
+    t = Tables(spark, small_root)
+    assert "partial_max" in _plan(latest_payloads(t.store_payloads, t.bank_apps))
