@@ -228,3 +228,68 @@ FROM review_exports e
 LEFT JOIN (SELECT DISTINCT bank_code, bank_name FROM bank_apps) m ON e.bank = m.bank_code
 LEFT JOIN ({UPSERT_BANK_DIMENSION_SQL}) b ON m.bank_name = b.bank_name
 """
+
+# Topic features.  Words are maximal runs of word characters in the lower-cased
+# cleaned review; tokens drop stop words and words of two characters or fewer,
+# then take their lemma; terms are tokens of two or more characters plus
+# adjacent pairs of them.
+TOKENS_SQL_TEMPLATE = """
+WITH texts AS (SELECT {id} AS id, regexp_extract_all(lower({text}), '[{word}]+') AS words FROM ({rows})),
+words AS (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS pos FROM texts),
+kept AS (SELECT w.id, w.pos, coalesce(l.lemma, w.word) AS token FROM words w
+         LEFT JOIN lemma_forms l ON l.form = w.word
+         WHERE length(w.word) > 2 AND w.word NOT IN (SELECT token FROM stop_words))
+SELECT t.id AS {id}, coalesce(list(k.token ORDER BY k.pos) FILTER (WHERE k.token IS NOT NULL), []) AS tokens
+FROM texts t LEFT JOIN kept k ON t.id = k.id GROUP BY t.id
+"""
+
+_TOKENS_SQL = TOKENS_SQL_TEMPLATE.format(
+    id="export_seq", text="review", word=_W,
+    rows=f"SELECT * FROM ({PREPROCESS_REVIEW_EXPORTS_SQL}) WHERE review <> ''")
+
+TOPIC_TOKENS_SQL = f"SELECT export_seq, tokens, array_to_string(tokens, ' ') AS topic_text FROM ({_TOKENS_SQL})"
+
+TOPICLESS_REVIEWS_SQL = f"""
+SELECT c.export_seq, c.bank, c.review FROM ({PREPROCESS_REVIEW_EXPORTS_SQL}) c
+JOIN ({_TOKENS_SQL}) t ON c.export_seq = t.export_seq WHERE len(t.tokens) = 0
+"""
+
+TERMS_SQL_TEMPLATE = """
+WITH t AS (SELECT {id}, list_filter(tokens, lambda x: length(x) >= 2) AS toks FROM ({tokens}) WHERE len(tokens) > 0)
+SELECT {id}, unnest(list_concat(toks, list_transform(range(1, len(toks)),
+                                                       lambda i: toks[i] || ' ' || toks[i + 1]))) AS term
+FROM t
+"""
+
+_TERMS_SQL = TERMS_SQL_TEMPLATE.format(id="export_seq", tokens=_TOKENS_SQL)
+
+REVIEW_NGRAM_COUNTS_SQL = f"SELECT export_seq, term, count(*) AS tf FROM ({_TERMS_SQL}) GROUP BY ALL"
+
+_VOCABULARY_SQL = f"""
+WITH counts AS ({REVIEW_NGRAM_COUNTS_SQL}),
+total AS (SELECT count(*) AS n FROM ({_TOKENS_SQL}) WHERE len(tokens) > 0),
+df AS (SELECT term, count(*) AS df FROM counts GROUP BY term)
+SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_index, df, n
+FROM df, total WHERE df >= 5 AND df <= 0.85 * n
+"""
+
+TOPIC_VOCABULARY_SQL = f"SELECT term, term_index, df FROM ({_VOCABULARY_SQL})"
+
+REVIEW_TFIDF_SQL = f"""
+WITH raw AS (SELECT c.export_seq, c.term, c.tf * (ln((1 + v.n) / (1 + v.df)) + 1) AS raw
+             FROM ({REVIEW_NGRAM_COUNTS_SQL}) c JOIN ({_VOCABULARY_SQL}) v ON c.term = v.term)
+SELECT export_seq, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY export_seq)) AS weight FROM raw
+"""
+
+PREPROCESS_STAGE_COUNTS_SQL = f"""
+WITH clean AS ({PREPROCESS_REVIEW_EXPORTS_SQL}), toks AS ({_TOKENS_SQL}),
+counts AS (
+  SELECT 'raw' AS stage, 1 AS stage_order, (SELECT count(*) FROM review_exports) AS n_rows
+  UNION ALL SELECT 'deduplicated', 2, (SELECT count(*) FROM ({DEDUP_REVIEW_EXPORTS_SQL}))
+  UNION ALL SELECT 'complete', 3, (SELECT count(*) FROM clean)
+  UNION ALL SELECT 'scored', 4, (SELECT count(*) FROM clean WHERE review <> '')
+  UNION ALL SELECT 'tokenized', 5, (SELECT count(*) FROM toks WHERE len(tokens) > 0)
+  UNION ALL SELECT 'loadable', 6, (SELECT count(*) FROM toks t JOIN clean c ON t.export_seq = c.export_seq
+                                    WHERE len(t.tokens) > 0 AND c.bank IN (SELECT bank_code FROM bank_apps)))
+SELECT stage, CAST(stage_order AS INTEGER) AS stage_order, CAST(n_rows AS BIGINT) AS n_rows FROM counts
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.operators import approx, keywords, reports
+from plaudit.plans.export_jobs import TERMS_SQL_TEMPLATE, TOKENS_SQL_TEMPLATE
 from plaudit.operators import warehouse as wh
 from plaudit.sources.tables import Tables
 
@@ -297,3 +298,26 @@ def bank_negative_keywords(spark: SparkSession, root: str) -> DataFrame:
     """Per bank, the ten terms found in the most negative reviews."""
     t = Tables(spark, root)
     return keywords.bank_negative_terms(t.review_facts, t.warehouse_banks, t.resources())
+
+_NEGATIVE_TOKENS_SQL = TOKENS_SQL_TEMPLATE.format(
+    id="review_id", text="review_text", word=r"\pL\pN_",
+    rows="SELECT * FROM review_facts WHERE sentiment_label = 'NEGATIVE' AND review_text IS NOT NULL")
+
+APPROX_TOP_NEGATIVE_TERMS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY est_reviews DESC, term) AS INTEGER) AS rank, term, est_reviews FROM (
+  SELECT term, count(*) AS est_reviews
+  FROM (SELECT DISTINCT review_id, unnest(tokens) AS term FROM ({_NEGATIVE_TOKENS_SQL}))
+  GROUP BY term)
+ORDER BY est_reviews DESC, term LIMIT 20
+"""
+
+BANK_NEGATIVE_KEYWORDS_SQL = f"""
+WITH terms AS (SELECT DISTINCT review_id, term
+               FROM ({TERMS_SQL_TEMPLATE.format(id="review_id", tokens=_NEGATIVE_TOKENS_SQL)})),
+counts AS (SELECT b.bank_name, t.term, count(*) AS n_reviews FROM terms t
+           JOIN review_facts r ON r.review_id = t.review_id JOIN warehouse_banks b ON r.bank_id = b.bank_id
+           GROUP BY ALL)
+SELECT bank_name, rank, term, n_reviews FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY bank_name ORDER BY n_reviews DESC, term) AS INTEGER) AS rank
+  FROM counts) WHERE rank <= 10
+"""
