@@ -138,3 +138,6 @@ FROM (SELECT p.*, a.bank_code AS bank,
       FROM store_payloads p JOIN bank_apps a ON p.app_id = a.app_id)
 WHERE rn = 1
 """
+
+# Once every batch is ingested, the raw table equals the plain ingest.
+RESUME_PAYLOAD_INGEST_SQL = INGEST_STORE_PAYLOADS_SQL
