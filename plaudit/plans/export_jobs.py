@@ -9,6 +9,7 @@ from plaudit.functions.parsing import parse_rating, parse_timestamp
 from plaudit.functions.text import clean_text
 from plaudit.operators import banks as bank_ops
 from plaudit.operators import cleaning, reports, topics
+from plaudit.operators.sentiment_sql import SENTIMENT_SQL_TEMPLATE
 from plaudit.plans.flows import EXPORT_ID, ExportFlow
 from plaudit.schemas import REVIEW_EXPORT
 from plaudit.session import fresh_dir
@@ -165,9 +166,16 @@ _RATING_SQL = (rf"CASE WHEN regexp_matches(regexp_replace(rating, '^[{_S}]+|[{_S
                rf"'^[{_S}]+|[{_S}]+$', '', 'g'), '^([+-]?[0-9]+)', 1) AS INTEGER) END")
 _DATE_SQL = (r"CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:"
              r"[0-9]{2}(\.[0-9]{1,6})?)?$') THEN TRY_CAST(replace(date, 'T', ' ') AS TIMESTAMP) END")
-_CLEAN_SQL = (rf"trim(regexp_replace(regexp_replace(regexp_replace(lower(coalesce(review, '')), "
-              rf"'@[{_W}]+|#[{_W}]+|http[^{_S}]+|www[^{_S}]+', '', 'g'), '[^{_W}{_S}]', '', 'g'), "
-              rf"'[{_S}]+', ' ', 'g'), ' ')")
+
+
+def clean_sql(column: str) -> str:
+    """SQL expression cleaning ``column`` as clean_text does."""
+    return (rf"trim(regexp_replace(regexp_replace(regexp_replace(lower(coalesce({column}, '')), "
+            rf"'@[{_W}]+|#[{_W}]+|http[^{_S}]+|www[^{_S}]+', '', 'g'), '[^{_W}{_S}]', '', 'g'), "
+            rf"'[{_S}]+', ' ', 'g'), ' ')")
+
+
+_CLEAN_SQL = clean_sql("review")
 
 COERCE_REVIEW_TYPES_SQL = f"SELECT export_seq, {_RATING_SQL} AS rating, {_DATE_SQL} AS date FROM review_exports"
 
@@ -296,3 +304,27 @@ SELECT stage, CAST(stage_order AS INTEGER) AS stage_order, CAST(n_rows AS BIGINT
 
 # The round trip loses nothing: the result equals the table.
 CSV_STAGE_ROUND_TRIP_SQL = "SELECT export_seq, review, rating, date, bank, source FROM review_exports"
+
+# Sentiment of the non-empty clean reviews (see plaudit.operators.sentiment_sql).
+_SCORES_SQL = SENTIMENT_SQL_TEMPLATE.format(
+    id="export_seq", text="review", rows=f"SELECT * FROM ({PREPROCESS_REVIEW_EXPORTS_SQL}) WHERE review <> ''")
+
+SCORE_REVIEW_SENTIMENT_SQL = f"""
+SELECT c.export_seq, c.bank, c.source, c.date, c.rating, c.review, s.sentiment_label, s.compound_score,
+       s.positive_score, s.negative_score, s.neutral_score,
+       CASE s.sentiment_label WHEN 'POSITIVE' THEN 1 WHEN 'NEGATIVE' THEN -1 ELSE 0 END AS sentiment_numeric
+FROM ({PREPROCESS_REVIEW_EXPORTS_SQL}) c JOIN ({_SCORES_SQL}) s ON c.export_seq = s.id
+"""
+
+SENTIMENT_SHARE_SQL = f"""
+SELECT sentiment_label, n_rows, pct, format('{{:.1f}}', pct) || '%' AS pct_text FROM (
+  SELECT sentiment_label, n_rows,
+         floor((2000 * n_rows + sum(n_rows) OVER ()) / (2 * sum(n_rows) OVER ())) / 10 AS pct
+  FROM (SELECT sentiment_label, count(*) AS n_rows FROM ({_SCORES_SQL}) GROUP BY sentiment_label))
+"""
+
+# Cleaned text of every payload row of a registered app (streamed scoring).
+PAYLOAD_TEXT_SQL = f"""
+SELECT p.review_uid, p.fetched_at, a.bank_code AS bank, {clean_sql("p.content")} AS review
+FROM store_payloads p JOIN bank_apps a ON p.app_id = a.app_id
+"""
