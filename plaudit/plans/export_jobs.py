@@ -255,6 +255,8 @@ _TOKENS_SQL = TOKENS_SQL_TEMPLATE.format(
     id="export_seq", text="review", word=_W,
     rows=f"SELECT * FROM ({PREPROCESS_REVIEW_EXPORTS_SQL}) WHERE review <> ''")
 
+EXPORT_TOKENS_SQL = _TOKENS_SQL
+
 TOPIC_TOKENS_SQL = f"SELECT export_seq, tokens, array_to_string(tokens, ' ') AS topic_text FROM ({_TOKENS_SQL})"
 
 TOPICLESS_REVIEWS_SQL = f"""

@@ -202,6 +202,19 @@ SELECT position, bank_name, review_count,
 FROM ({BANK_RATING_METRICS_SQL})
 """
 
+FORMATTED_BANK_METRICS_SQL = f"""
+SELECT m.bank_name, format('{{:,}}', m.review_count) AS total_text,
+       CASE WHEN m.average_rating IS NOT NULL THEN format('{{:.2f}}', m.average_rating) || ' / 5.00' END
+         AS rating_text,
+       CASE WHEN p.total > 0 THEN format('{{:.1f}}', CAST(p.positive AS DOUBLE) * 100.0 / p.total) || '%' END
+         AS positive_text,
+       CASE WHEN p.total > 0 THEN format('{{:.1f}}', CAST(p.negative AS DOUBLE) * 100.0 / p.total) || '%' END
+         AS negative_text,
+       CASE WHEN p.total > 0 THEN format('{{:.1f}}', CAST(p.neutral AS DOUBLE) * 100.0 / p.total) || '%' END
+         AS neutral_text
+FROM ({BANK_RATING_METRICS_SQL}) m JOIN ({SENTIMENT_PIVOT_SQL}) p ON m.bank_name = p.bank_name
+"""
+
 BANK_RATING_DISTRIBUTION_SQL = """
 SELECT bank_name, rating, n_reviews, n_reviews / sum(n_reviews) OVER (PARTITION BY bank_name) AS share
 FROM (SELECT b.bank_name, r.rating, count(*) AS n_reviews
