@@ -74,11 +74,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     The rows are kept (memory, spilling to disk) while the checkpoint is
     written, so the plan runs once rather than once for the count and again
     for the files; the copy is released when the files are complete.  The
-    result keeps ``df``'s partitioning and no longer depends on its lineage.
+    checkpoint job is planned without adaptive execution, because only a
+    statically planned input tells the checkpoint its hash partitioning; the
+    result then keeps that partitioning, so later aggregates and joins on the
+    same key need no shuffle, and it no longer depends on its lineage.
     """
-    shared_dir(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    shared_dir(spark)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        return kept.checkpoint(eager=True)
+        kept = df.select("*").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return kept.checkpoint(eager=True)
+        finally:
+            kept.unpersist()
     finally:
-        kept.unpersist()
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

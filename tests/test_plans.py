@@ -27,18 +27,17 @@ def test_label_filter_reaches_the_scan(spark, small_root):
     assert "ReadSchema: struct<sentiment_label:string,topic_label:string>" in plan
 
 
-@pytest.mark.parametrize("job", [ej.score_review_sentiment, ej.topic_tokens, ej.review_ngram_counts])
+@pytest.mark.parametrize("job", [ej.score_review_sentiment, ej.topic_tokens, ej.review_ngram_counts,
+                                 ej.review_tfidf])
 def test_per_review_text_work_reuses_one_partitioning(spark, small_root, job):
-    """Scoring, tokens and term counts group by export_seq on the clean
-    stage's checkpoint, which is already partitioned by it: no review-sized
-    shuffle follows (the only exchanges left join the tiny resource tables)."""
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan = _plan(job(spark, small_root))
-        assert "Exchange hashpartitioning(export_seq" not in plan
-        assert "Scan ExistingRDD" in plan
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    """Scoring, tokens, term counts and TF-IDF norms group by export_seq on
+    the clean stage's checkpoint, which is already partitioned by it: no
+    shuffle on export_seq follows, with adaptive execution on."""
+    df = job(spark, small_root)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(export_seq" not in plan
+    assert "ExistingRDD" in plan
 
 
 @pytest.mark.parametrize("job,partial", [(ej.dedup_review_exports, "partial_min"),
