@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plaudit.operators.resources import Resources
+
 # Tables of the review domain.
 STORE_PAYLOADS = "store_payloads"
 REVIEW_EXPORTS = "review_exports"
@@ -40,8 +42,7 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
 
-    def resources(self) -> "Resources":
-        from plaudit.operators.resources import Resources
+    def resources(self) -> Resources:
         return Resources(lexicon=self.sentiment_lexicon,
                          modifiers=self.sentiment_modifiers,
                          stop_words=self.stop_words,
