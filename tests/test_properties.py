@@ -79,3 +79,23 @@ def test_sentiment_matches_the_rules(spark, texts):
         r = got[i]
         assert -1 <= r["compound_score"] <= 1
         assert (r["compound_score"], r["positive_score"], r["negative_score"], r["neutral_score"]) == want
+
+
+# Made-up review fragments: handles, tags, links, emoji, Ethiopic, accents,
+# punctuation and several kinds of white space.
+PIECES = ["@help", "#fail", "http://x.co/a", "www.bank.et", "me@mail.com", "awwww", "Good", "BAD", "café",
+          "በጣም", "ጥሩ።", "👍", "❤️", "don't", "top_10", "!!!", ",", " ", "  ", "\t", "\n", " ", "　",
+          " ", "\u0085", "ok", "x"]
+
+
+@SLOW
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12), min_size=1, max_size=15))
+def test_clean_text_matches_the_rules(spark, parts):
+    from pyspark.sql import functions as F
+
+    from plaudit.functions.text import clean_text
+    from tests import brute
+    texts = ["".join(p) for p in parts]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
+    got = {r["id"]: r["c"] for r in df.select("id", clean_text(F.col("t")).alias("c")).collect()}
+    assert [got[i] for i in range(len(texts))] == [brute.clean(t) for t in texts]
