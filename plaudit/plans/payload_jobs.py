@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from plaudit.operators import payloads as payload_ops
 from plaudit.schemas import RAW_STAGE, STORE_PAYLOAD
 from plaudit.session import fresh_dir
+from plaudit.sources.latest_state import LatestStateTable
 from plaudit.sources.tables import STORE_PAYLOADS, Tables, table_path
 from plaudit.sources.versioned import VersionedTable
 
@@ -39,12 +40,11 @@ def latest_schema() -> StructType:
 def refresh_latest(spark: SparkSession, state_path: str, payloads: DataFrame, apps: DataFrame) -> DataFrame:
     """Merge payload rows into the latest-state table at ``state_path``.
 
-    The merged state is written as a new version and readers switch to it
-    atomically; merging the same or older rows again gives the same state.
+    Only the incoming rows are written (see ``LatestStateTable``); merging the
+    same or older rows again leaves the table as read unchanged.
     """
-    state = VersionedTable(spark, state_path, latest_schema()).create()
-    merged = payload_ops.merge_latest(state.read(), payload_ops.latest_payloads(payloads, apps))
-    state.replace(merged)
+    state = LatestStateTable(spark, state_path, latest_schema())
+    state.merge(payload_ops.latest_payloads(payloads, apps))
     return state.read()
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _local(path: str) -> str:
+def local_path(path: str) -> str:
+    """``path`` without a ``file:`` scheme, for the driver's file functions."""
     return path[len("file:"):] if path.startswith("file:") else path
 
 
@@ -29,7 +30,7 @@ class VersionedTable:
 
     @property
     def _pointer(self) -> str:
-        return _local(f"{self.path}/CURRENT")
+        return local_path(f"{self.path}/CURRENT")
 
     def version(self) -> str | None:
         try:

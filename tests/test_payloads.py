@@ -82,3 +82,22 @@ def test_resume_after_stop(spark, data, monkeypatch):
     everything = payloads.unionByName(late)
     assert pj.ingest_pending_batches(spark, everything, apps, raw, ledger) == 1
     assert _rows(pj.read_raw_stage(spark, raw, ledger)) == _rows(payload_ops.ingest(everything, apps))
+
+
+def test_latest_state_table_merges_incrementally(spark, data):
+    from plaudit.plans.payload_jobs import latest_schema
+    from plaudit.sources.latest_state import LatestStateTable
+    payloads, apps = data
+    state = LatestStateTable(spark, fresh_dir(spark, "latest-state"), latest_schema())
+    newer = payload_ops.latest_payloads(payloads.filter("landing_batch IN ('b3', 'b4')"), apps)
+    older = payload_ops.latest_payloads(payloads.filter("landing_batch IN ('b1', 'b2')"), apps)
+    state.merge(newer)
+    state.merge(older)          # older versions arrive late: u1 keeps 'better'
+    state.merge(newer)          # the same rows again
+    want = _rows(payload_ops.latest_payloads(payloads, apps))
+    assert _rows(state.read()) == want
+    state.compact()
+    assert _rows(state.read()) == want
+    late = spark.createDataFrame([_p("u4", "app.b", "changed", 1, T(2024, 1, 7), T(2024, 2, 1), "b9")], STORE_PAYLOAD)
+    state.merge(payload_ops.latest_payloads(late, apps))
+    assert {r["review_uid"]: r["content"] for r in state.read().collect()}["u4"] == "changed"
