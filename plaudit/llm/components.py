@@ -13,7 +13,7 @@ def _towards_smallest(links: DataFrame) -> DataFrame:
     both = links.union(links.select("low", "high")).toDF("node", "next")
     smallest = both.groupBy("node").agg(F.least("node", F.min("next")).alias("low"))
     return (both.filter("next > node").join(smallest, "node")
-            .select(F.col("next").alias("high"), "low").distinct())
+            .select(F.col("next").alias("high"), "low"))
 
 
 def _smaller_together(links: DataFrame) -> DataFrame:

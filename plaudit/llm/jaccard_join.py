@@ -5,21 +5,22 @@ their Jaccard similarity reaches a threshold.  The join works in the metric
 space of these sets:
 
 1. *Regions.*  Every single shingle is a pivot, and a document lies nearest to
-   the pivots that it contains.  Pivots have one order for all documents, rare
-   shingles first, and a document's home is the region of its first pivot.  A
+   the pivots that it contains.  Pivots have one order for all documents, common
+   shingles last, and a document's home is the region of its first pivot.  A
    linked document may lack a few of these shingles, so each document is
    replicated over its boundary: as many further regions, in order, as a
    linked document could miss.  Linked documents then always share a region.
 2. *Recursion.*  Within a region, documents serve as pivots.  What lies within
    the threshold of a pivot is linked to it and needs no more comparison with
    its own component.  Regions that still hold several components go on to the
-   next round with four times as many pivots, until none is left.  Sizes and
-   bucket counts bound the distance from below and rule out most pairs before
-   any set is read.
-
-Equal sets are one node from the start.  Shingle counts come from a table of
-fixed size over all documents; they only order the pivots, so a collision costs
-time and never a link.
+   next round with many more pivots, until none is left.  Sizes and
+   parities bound the distance from below and rule out most pairs before any set
+   is read: with all shingles dealt to numbered buckets, each difference between
+   two sets changes whether one bucket holds an odd number.
+
+Equal sets are one node from the start.  Which shingles are common is counted
+over all documents and kept in a table of fixed size; it only orders the pivots,
+so a collision in it costs time and never a link.
 """
 
 from __future__ import annotations
@@ -28,16 +29,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm import text_arrays
 from plaudit.llm.components import connected_components
 from plaudit.llm.staging import written
 
-COUNT_BUCKETS = 1 << 16
-SKETCH_BUCKETS = 32
-PIVOT_GROWTH = 4
+COMMON_BUCKETS = 1 << 22
+# A region with more documents makes its shingle common; so many pivots settle any smaller one in a round.
+COMMON_DOCUMENTS = 32
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -51,31 +52,53 @@ def shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.nd
             yield texts.first + i, np.unique(hashes[first[i]:first[i + 1]])
 
 
-def _count_shingles(width: int):
-    def count(batches):
-        totals = np.zeros(COUNT_BUCKETS, dtype=np.int64)
+def _home_and_boundary(hashes: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """The first pivots of a set in the order of all pivots, as many as a linked set cannot all lack."""
+    order = text_arrays.mixed(hashes + np.uint64(1)) >> np.uint64(1)
+    order |= common[(order % np.uint64(COMMON_BUCKETS)).astype(np.int64)].astype(np.uint64) << np.uint64(63)
+    size = len(hashes)
+    boundary = size - (percent * size + 99) // 100 + 1 if size else 0
+    return np.partition(order, boundary - 1)[:boundary] if boundary < size else order
+
+
+def _first_pivots(width: int, percent: int):
+    def pivots(batches):
+        common = np.zeros(COMMON_BUCKETS, dtype=bool)
         for batch in batches:
-            for _, hashes in shingle_sets(batch, width):
-                totals += np.bincount((hashes % np.uint64(COUNT_BUCKETS)).astype(np.int64), minlength=COUNT_BUCKETS)
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], names=["bucket", "uses"])
-    return count
+            found = [_home_and_boundary(hashes, percent, common) for _, hashes in shingle_sets(batch, width)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["pivot"])
+    return pivots
 
 
-def frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
-    """Class 0 to 15 of each count bucket: how far its shingle count exceeds the mean.
+def common_shingles(texts: DataFrame, width: int, percent: int) -> np.ndarray:
+    """Buckets of the shingles that many documents have among their first pivots.
 
-    The result has ``COUNT_BUCKETS`` bytes at any input size.
+    The table has ``COMMON_BUCKETS`` entries at any input size.
     """
-    counts = (texts.mapInArrow(_count_shingles(width), "bucket long, uses long")
-              .groupBy("bucket").agg(F.sum("uses").alias("uses")).toPandas())
-    uses = np.zeros(COUNT_BUCKETS)
-    uses[counts["bucket"]] = counts["uses"]
-    mean = uses.mean()
-    return np.clip(np.ceil(np.log2(np.maximum(1, (uses - mean) / (6 * np.sqrt(mean) + 6)))), 0, 15).astype(np.uint64)
+    counts = (texts.mapInArrow(_first_pivots(width, percent), "pivot long").groupBy("pivot").count()
+              .filter(F.col("count") > COMMON_DOCUMENTS)
+              .select(F.pmod("pivot", F.lit(COMMON_BUCKETS)).alias("bucket")).distinct().toPandas())
+    common = np.zeros(COMMON_BUCKETS, dtype=bool)
+    common[counts["bucket"]] = True
+    return common
+
 
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0] + [len(v) for v in values])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values).view(np.int64)))
+
+
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """One bit per bucket, set where it holds an odd number of the hashes, in 64-bit words.
+
+    The buckets are a power of two and at least as many as the hashes.
+    """
+    buckets = max(64, 1 << int(len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
-def _describe(width: int, percent: int, classes: np.ndarray):
+
+def _describe(width: int, percent: int, common: np.ndarray):
     def describe(batches):
         for batch in batches:
             rows, sizes, prints, sketches, pivots = [], [], [], [], []
@@ -85,23 +108,15 @@ def _describe(width: int, percent: int, classes: np.ndarray):
                 rows.append(row)
                 sizes.append(size)
                 prints.append((hashes.sum(dtype=np.uint64), spread.sum(dtype=np.uint64)))
-                sketches.append(np.minimum(np.bincount((hashes >> np.uint64(59)).astype(np.int64),
-                                                       minlength=SKETCH_BUCKETS), 127))
-                order = (classes[(hashes % np.uint64(COUNT_BUCKETS)).astype(np.int64)] << np.uint64(60)) | (
-                    spread >> np.uint64(4))
-                boundary = size - (percent * size + 99) // 100 + 1 if size else 0
-                pivots.append(np.partition(order, boundary - 1)[:boundary] if boundary < size else order)
-            lengths = np.cumsum([0] + [len(p) for p in pivots])
+                sketches.append(parities(hashes))
+                pivots.append(_home_and_boundary(hashes, percent, common))
             both = np.array(prints, dtype=np.uint64).view(np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(rows)),
                 pa.array(sizes, pa.int64()),
                 pa.array(both[:, 0]), pa.array(both[:, 1]),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * SKETCH_BUCKETS, pa.int32()),
-                                         pa.array(np.concatenate(sketches).astype(np.int8))),
-                pa.ListArray.from_arrays(pa.array(lengths, pa.int32()),
-                                         pa.array(np.concatenate(pivots).astype(np.uint64).view(np.int64))),
-            ], names=["id", "size", "print_a", "print_b", "sketch", "pivots"])
+                _lists(sketches), _lists(pivots),
+            ], names=["id", "size", "print_a", "print_b", "parity", "pivots"])
     return describe
 
 
@@ -109,21 +124,25 @@ def _sets(width: int):
     def sets(batches):
         for batch in batches:
             found = list(shingle_sets(batch, width))
-            lengths = np.cumsum([0] + [len(h) for _, h in found])
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array([row for row, _ in found])),
-                pa.ListArray.from_arrays(pa.array(lengths, pa.int32()),
-                                         pa.array(np.concatenate([h for _, h in found]).view(np.int64)))],
-                names=["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array([row for row, _ in found])),
+                                              _lists([hashes for _, hashes in found])], names=["node", "shingles"])
     return sets
 
 
-def _could_link(a: str, b: str, percent: int):
-    """Sizes and bucket counts of two nodes allow a link (never false for a linked pair)."""
-    apart = F.expr(f"aggregate(zip_with({a}_sketch, {b}_sketch, (x, y) -> abs(int(x) - int(y))), 0, (s, x) -> s + x)")
-    sizes = F.col(f"{a}_size") + F.col(f"{b}_size")
+def _folded(parity: Column, words: Column) -> Column:
+    """Parities over half as many buckets, if there are more than ``words`` 64-bit words of them."""
+    return F.when(F.size(parity) > words, F.zip_with(F.slice(parity, F.lit(1), words), F.slice(parity, words + 1, words),
+                                                     lambda x, y: x.bitwiseXOR(y))).otherwise(parity)
+
+
+def _could_link(percent: int) -> Column:
+    """Sizes and parities of nodes a and b allow a link (never false for a linked pair)."""
+    words = F.least(F.size("a_parity"), F.size("b_parity"))
+    apart = F.aggregate(F.zip_with(_folded(F.col("a_parity"), words), _folded(F.col("b_parity"), words),
+                                   lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    sizes = F.col("a_size") + F.col("b_size")
     # With s the sum of sizes and d the size of the symmetric difference, the union is (s + d) / 2.
-    return ((100 * F.least(f"{a}_size", f"{b}_size") >= percent * F.greatest(f"{a}_size", f"{b}_size"))
+    return ((100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
             & (200 * apart <= (100 - percent) * (sizes + apart)))
 
 
@@ -144,12 +163,17 @@ class _Space:
         self.sets = found if self.sets is None else self.sets.union(found)
         return self.sets
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose similarity reaches the threshold, measured exactly."""
+    def near(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that sizes and parities do not rule out."""
         side = {s: self.nodes.select(F.col("node").alias(s), F.col("size").alias(f"{s}_size"),
-                                     F.col("sketch").alias(f"{s}_sketch")) for s in "ab"}
-        near = written(pairs.join(side["a"], "a").join(side["b"], "b").filter(_could_link("a", "b", self.percent))
-                       .select("a", "b"), "near-pairs")
+                                     F.col("parity").alias(f"{s}_parity")) for s in "ab"}
+        return pairs.join(side["a"], "a").join(side["b"], "b").filter(_could_link(self.percent)).select("a", "b")
+
+    def links(self, near: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose similarity reaches the threshold, measured exactly."""
+        near = written(near, "near-pairs")
+        if near.isEmpty():
+            return near
         sets = self._read_sets(near.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         shared = F.size(F.array_intersect("a_set", "b_set"))
         union = F.size("a_set") + F.size("b_set") - shared
@@ -169,13 +193,13 @@ def _region_members(nodes: DataFrame) -> DataFrame:
 def _join_regions(space: _Space) -> DataFrame:
     """(node, component) of all nodes that have a link."""
     members = written(_region_members(space.nodes), "regions")
-    first = (members.filter("node != head.node").groupBy("node").agg(F.min("head").alias("head"))
-             .select(F.col("node").alias("a"), F.col("head.node").alias("b")))
-    links = space.links(first)
+    heads = (members.filter("node != head.node").select(F.col("node").alias("a"), F.col("head.node").alias("b"))
+             .distinct())
+    links = space.links(space.near(heads).groupBy("a").agg(F.min_by("b", F.xxhash64("b")).alias("b")))
     components = written(connected_components(links), "components")
     members, pivots = members.select("region", "node"), 1
     while True:
-        pivots *= PIVOT_GROWTH
+        pivots *= COMMON_DOCUMENTS
         placed = (members.join(components, "node", "left")
                   .select("region", "node", F.coalesce("component", "node").alias("component")))
         mixed = (placed.groupBy("region").agg(F.count("*").alias("n"), F.min("component").alias("low"),
@@ -190,8 +214,10 @@ def _join_regions(space: _Space) -> DataFrame:
         pairs = (placed.join(other, "region")
                  .filter("component != b_component AND (NOT is_pivot OR node < b)")
                  .select(F.col("node").alias("a"), "b").distinct())
-        links = links.union(space.links(pairs))
-        components = written(connected_components(links), "components")
+        found = space.links(space.near(pairs))
+        if not found.isEmpty():
+            links = links.union(found)
+            components = written(connected_components(links), "components")
         members = placed.filter("NOT is_pivot").select("region", "node")
 
 
@@ -209,15 +235,15 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     one document that holds each of their texts.  Other columns are not read.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    classes = frequency_classes(texts.select("id", "text"), width)
+    common = common_shingles(texts, width, percent)
     described = written(texts.mapInArrow(
-        _describe(width, percent, classes),
-        "id long, size long, print_a long, print_b long, sketch array<tinyint>, pivots array<long>"), "described")
+        _describe(width, percent, common),
+        "id long, size long, print_a long, print_b long, parity array<long>, pivots array<long>"), "described")
     prints = ["size", "print_a", "print_b"]
     filled = described.filter("size > 0")
     kept = filled.groupBy(*prints).agg(F.min("id").alias("node"))
     nodes = written(filled.join(kept.withColumnRenamed("node", "id"), [*prints, "id"], "left_semi")
-                    .select(F.col("id").alias("node"), "size", "sketch", "pivots")
+                    .select(F.col("id").alias("node"), "size", "parity", "pivots")
                     .dropDuplicates(["node", "size"]), "nodes")
     components = _join_regions(_Space(texts, nodes, width, percent))
     classed = kept.join(components, "node", "left").select(
