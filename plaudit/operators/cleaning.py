@@ -8,7 +8,7 @@ takes its duplicates with it.
 
 from __future__ import annotations
 
-import re
+import string
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     'Unnamed: 0' becomes 'unnamed0' and 'Compound_Score' 'compound_score'.
     Two headers that normalise to the same name are an error.
     """
-    names = [re.sub(r"[^a-zA-Z0-9_]", "", c).lower().strip() for c in df.columns]
+    allowed = set(string.ascii_letters + string.digits + "_")
+    names = ["".join(filter(allowed.__contains__, header)).lower() for header in df.columns]
     clashes = sorted({n for n in names if names.count(n) > 1})
     if clashes:
         raise ValueError(f"headers normalise to the same name: {', '.join(clashes)}")

@@ -39,13 +39,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that write intermediate tables, stream checkpoints or warehouse
     tables of their own put them below this folder, so that every executor
-    can reach them and they survive the loss of any one machine.  When the
-    session names no checkpoint folder, one is set below the session's
-    warehouse folder (``spark.sql.warehouse.dir``), the other location a
-    cluster shares.
+    can reach them and they survive the loss of any one machine.  A
+    local session without a checkpoint folder gets one below its warehouse
+    folder (``spark.sql.warehouse.dir``); on a cluster that is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         spark.sparkContext.setCheckpointDir(f"{warehouse}/_plaudit_checkpoints")
         path = spark.sparkContext.getCheckpointDir()

@@ -11,13 +11,12 @@ readers see unchanged.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plaudit.operators import payloads as payload_ops
-from plaudit.sources.versioned import VersionedTable, local_path
+from plaudit.sources import files
+from plaudit.sources.versioned import VersionedTable
 
 
 class LatestStateTable:
@@ -39,7 +38,7 @@ class LatestStateTable:
         self.base.create()
         rows = self.base.read()
         log = self._log_path()
-        if os.path.exists(local_path(log)):
+        if files.exists(self.spark, log):
             rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(log))
         return payload_ops.latest_versions(rows).select(*self.schema.fieldNames())
 

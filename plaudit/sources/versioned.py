@@ -1,25 +1,22 @@
 """A Parquet table whose readers switch between complete versions atomically.
 
 Layout: ``<path>/<version>/`` holds each version's files and
-``<path>/CURRENT`` names the version readers see.  Appends add files to the
-current version; a replace writes a whole new version and then renames a
-new pointer file over ``CURRENT`` (atomic on a POSIX filesystem), so a
-failed replace leaves the previous version in place and readers never see a
-mix.  Old versions are kept; nothing is deleted.
+``<path>/_commits/<number>`` names a version; readers see the one with the
+highest number.  Appends add files to the current version; a replace writes a
+whole new version and then creates the next commit file, which fails if another
+writer was first.  A failed replace leaves the previous version in place and
+readers never see a mix.  Old versions are kept; nothing is deleted.  All files
+are on the table's own file system, whichever Spark can reach.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-
-def local_path(path: str) -> str:
-    """``path`` without a ``file:`` scheme, for the driver's file functions."""
-    return path[len("file:"):] if path.startswith("file:") else path
+from plaudit.sources import files
 
 
 class VersionedTable:
@@ -28,26 +25,19 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    @property
-    def _pointer(self) -> str:
-        return local_path(f"{self.path}/CURRENT")
+    def _commits(self) -> list[str]:
+        return [name for name in files.names(self.spark, f"{self.path}/_commits") if name.isdigit()]
 
     def version(self) -> str | None:
-        try:
-            with open(self._pointer) as f:
-                return f.read().strip() or None
-        except FileNotFoundError:
-            return None
+        commits = self._commits()
+        return files.read_text(self.spark, f"{self.path}/_commits/{commits[-1]}") if commits else None
 
     def exists(self) -> bool:
         return self.version() is not None
 
     def _switch(self, version: str) -> None:
-        os.makedirs(os.path.dirname(self._pointer), exist_ok=True)
-        tmp = f"{self._pointer}.{uuid.uuid4().hex}"
-        with open(tmp, "w") as f:
-            f.write(version)
-        os.replace(tmp, self._pointer)
+        number = int((self._commits() or ["0"])[-1]) + 1
+        files.create_text(self.spark, f"{self.path}/_commits/{number:012d}", version)
 
     def _write(self, rows: DataFrame, version: str, mode: str) -> None:
         rows.select(*self.schema.fieldNames()).write.mode(mode).parquet(f"{self.path}/{version}")

@@ -28,11 +28,8 @@ FRESH_WINDOW = "30 days"
 
 
 def run_to_end(query: StreamingQuery) -> None:
-    """Process all available input, then stop the query."""
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    """Wait until a query has taken all input that was there when it started."""
+    query.awaitTermination()
 
 
 # --- raw stage -----------------------------------------------------------
@@ -41,7 +38,7 @@ def start_ingest(stream: DataFrame, apps: DataFrame, raw_path: str, checkpoint:
     """Append every payload row of a registered app to the raw stage table."""
     raw = payload_ops.ingest(stream, apps)
     return (raw.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).start(raw_path))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(raw_path))
 
 
 def read_ingest(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -76,7 +73,7 @@ def start_scoring(stream: DataFrame, apps: DataFrame, resources: Resources, out_
     """Score each micro-batch with the batch rules and append the rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(score_payloads(batch, apps, resources), batch_id, out_path)
-    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def read_scoring(spark: SparkSession, out_path: str) -> DataFrame:
@@ -99,7 +96,7 @@ def _start_newest(stream: DataFrame, columns: list[str], out_path: str, checkpoi
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(transform(batch) if transform else batch, batch_id, out_path)
     return (newest.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).start())
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def _newest_logged(log: DataFrame, columns: list[str]) -> DataFrame:
@@ -170,34 +167,28 @@ def read_sentiment_by_bank(spark: SparkSession, out_path: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_reviews"))
 
 
-DAY_DELTA = StructType([StructField("bank", StringType(), True),
-                        StructField("review_day", DateType(), True),
-                        StructField("d_reviews", LongType(), True)])
+DAY_REVIEW = StructType([StructField("bank", StringType(), True),
+                         StructField("review_day", DateType(), True),
+                         StructField("review_uid", StringType(), True)])
 
 
 def start_daily_volume(stream: DataFrame, apps: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Distinct reviews per bank and review day among fresh rows.
+    """Log the reviews per bank and review day among fresh rows.
 
     A row counts when ``at`` is known and it was fetched at most 30 days
-    after it was written.  Deduplication state per (bank, day, review) is
-    bounded by a 30-day watermark on ``at``: when payloads arrive in fetch
-    order, a fresh row is never older than the watermark, so state can be
-    dropped without losing any row that may count.
+    after it was written, whenever it arrives.  Each batch logs its distinct
+    (bank, day, review) keys, so the stream keeps no state of its own and late
+    rows are never lost; readers count each key once.
     """
     fresh = tag_bank(stream, apps).filter(
         F.col("at").isNotNull() & (F.col("fetched_at") <= F.col("at") + F.expr(f"INTERVAL {FRESH_WINDOW}")))
-    # Watermarks need a zoned timestamp; the session time zone maps it 1:1.
-    keyed = fresh.select("bank", "review_uid", F.col("at").cast("timestamp").alias("_event"),
-                         F.to_date("at").alias("review_day"))
-    distinct = keyed.withWatermark("_event", FRESH_WINDOW) \
-        .dropDuplicatesWithinWatermark(["bank", "review_day", "review_uid"])
+    keyed = fresh.select("bank", F.to_date("at").alias("review_day"), "review_uid")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("bank", "review_day").agg(F.count(F.lit(1)).alias("d_reviews"))
-        write_batch_partition(counts, batch_id, out_path)
-    return distinct.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
+        write_batch_partition(batch.distinct(), batch_id, out_path)
+    return keyed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def read_daily_volume(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_batches(spark, out_path, DAY_DELTA).groupBy("bank", "review_day") \
-        .agg(F.sum("d_reviews").alias("n_reviews"))
+    return read_batches(spark, out_path, DAY_REVIEW).groupBy("bank", "review_day") \
+        .agg(F.count_distinct("review_uid").alias("n_reviews"))

@@ -107,3 +107,9 @@ def test_sentiment_thresholds_are_inclusive(spark):
     df = spark.createDataFrame([(0.05,), (-0.05,), (0.0499,), (-0.0499,), (None,)], "c double")
     got = [r[0] for r in df.select(sentiment_label(F.col("c"))).collect()]
     assert got == ["POSITIVE", "NEGATIVE", "NEUTRAL", "NEUTRAL", None]
+
+
+def test_dates_and_ratings_are_matched_to_their_very_end(spark):
+    df = spark.createDataFrame([(".0", "2024-01-05\n"), ("-.00", "2024-01-05"), (".5", None)], "rating string, date string")
+    rows = df.select(parse_rating("rating"), parse_timestamp("date").isNotNull()).collect()
+    assert [tuple(r) for r in rows] == [(0, False), (0, True), (None, False)]
