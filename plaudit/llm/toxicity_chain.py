@@ -22,7 +22,7 @@ from plaudit.llm.sampling import labelled_sample
 MARK_BUCKETS = 1 << 18
 PREFIX_BYTES = (4, 5, 6, 8)
 MARKS = 256
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 8_000
 FOLDS = 4
 
 
