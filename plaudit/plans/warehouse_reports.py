@@ -312,6 +312,13 @@ def bank_negative_keywords(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return keywords.bank_negative_terms(t.review_facts, t.warehouse_banks, t.resources())
 
+
+def negative_terms_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per bank and month, the terms most frequent in negative reviews, with the months beside it."""
+    t = Tables(spark, root)
+    return keywords.monthly_negative_terms(t.review_facts, t.warehouse_banks, t.resources())
+
+
 _NEGATIVE_TOKENS_SQL = TOKENS_SQL_TEMPLATE.format(
     id="review_id", text="review_text", word=r"\pL\pN_",
     rows="SELECT * FROM review_facts WHERE sentiment_label = 'NEGATIVE' AND review_text IS NOT NULL")
