@@ -37,6 +37,8 @@ from plaudit.llm.components import connected_components
 from plaudit.llm.staging import written
 
 COMMON_BUCKETS = 1 << 22
+# Parities of 256 buckets travel with each document through its regions, as columns of 64 bits.
+SKETCH = [f"odd_{i}" for i in range(4)]
 # A region with more documents makes its shingle common; so many pivots settle any smaller one in a round.
 COMMON_DOCUMENTS = 32
 
@@ -91,9 +93,9 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
 def parities(hashes: np.ndarray) -> np.ndarray:
     """One bit per bucket, set where it holds an odd number of the hashes, in 64-bit words.
 
-    The buckets are a power of two and at least as many as the hashes.
+    The buckets are a power of two, at least 256 and at least as many as the hashes.
     """
-    buckets = max(64, 1 << int(len(hashes) - 1).bit_length())
+    buckets = max(64 * len(SKETCH), 1 << int(len(hashes) - 1).bit_length())
     odd = np.bincount((hashes & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
@@ -111,12 +113,14 @@ def _describe(width: int, percent: int, common: np.ndarray):
                 sketches.append(parities(hashes))
                 pivots.append(_home_and_boundary(hashes, percent, common))
             both = np.array(prints, dtype=np.uint64).view(np.int64).reshape(-1, 2)
+            folded = np.array([np.bitwise_xor.reduce(words.reshape(-1, len(SKETCH))) for words in sketches],
+                              dtype=np.int64).reshape(-1, len(SKETCH))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(rows)),
                 pa.array(sizes, pa.int64()),
                 pa.array(both[:, 0]), pa.array(both[:, 1]),
-                _lists(sketches), _lists(pivots),
-            ], names=["id", "size", "print_a", "print_b", "parity", "pivots"])
+                _lists(sketches), _lists(pivots), *(pa.array(column) for column in folded.T),
+            ], names=["id", "size", "print_a", "print_b", "parity", "pivots", *SKETCH])
     return describe
 
 
@@ -135,15 +139,24 @@ def _folded(parity: Column, words: Column) -> Column:
                                                      lambda x, y: x.bitwiseXOR(y))).otherwise(parity)
 
 
-def _could_link(percent: int) -> Column:
-    """Sizes and parities of nodes a and b allow a link (never false for a linked pair)."""
-    words = F.least(F.size("a_parity"), F.size("b_parity"))
-    apart = F.aggregate(F.zip_with(_folded(F.col("a_parity"), words), _folded(F.col("b_parity"), words),
-                                   lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-    sizes = F.col("a_size") + F.col("b_size")
+def _could_link(a_size: Column, b_size: Column, apart: Column, percent: int) -> Column:
+    """Sizes and a lower bound of the symmetric difference allow a link (never false for a linked pair)."""
     # With s the sum of sizes and d the size of the symmetric difference, the union is (s + d) / 2.
-    return ((100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-            & (200 * apart <= (100 - percent) * (sizes + apart)))
+    return ((100 * F.least(a_size, b_size) >= percent * F.greatest(a_size, b_size))
+            & (200 * apart <= (100 - percent) * (a_size + b_size + apart)))
+
+
+def _parities_apart(a: Column, b: Column) -> Column:
+    """In how many buckets the parities of two nodes differ."""
+    words = F.least(F.size(a), F.size(b))
+    return F.aggregate(F.zip_with(_folded(a, words), _folded(b, words), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda total, x: total + x)
+
+
+def _sketches_match(other: str, percent: int) -> Column:
+    """A row's size and sketch allow a link with those in its struct column ``other``."""
+    apart = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{other}.{c}"))) for c in SKETCH), F.lit(0))
+    return _could_link(F.col("size"), F.col(f"{other}.size"), apart, percent)
 
 
 class _Space:
@@ -157,7 +170,6 @@ class _Space:
         """Shingle sets of the wanted nodes; texts are read again only for new ones."""
         if self.sets is not None:
             wanted = wanted.join(self.sets.select("node"), "node", "left_anti")
-        wanted = written(wanted, "wanted-sets")
         found = written(self.texts.join(wanted.withColumnRenamed("node", "id"), "id", "left_semi")
                         .mapInArrow(_sets(self.width), "node long, shingles array<long>"), "sets")
         self.sets = found if self.sets is None else self.sets.union(found)
@@ -167,7 +179,9 @@ class _Space:
         """The pairs (a, b) that sizes and parities do not rule out."""
         side = {s: self.nodes.select(F.col("node").alias(s), F.col("size").alias(f"{s}_size"),
                                      F.col("parity").alias(f"{s}_parity")) for s in "ab"}
-        return pairs.join(side["a"], "a").join(side["b"], "b").filter(_could_link(self.percent)).select("a", "b")
+        return pairs.join(side["a"], "a").join(side["b"], "b").filter(
+            _could_link(F.col("a_size"), F.col("b_size"), _parities_apart(F.col("a_parity"), F.col("b_parity")),
+                        self.percent)).select("a", "b")
 
     def links(self, near: DataFrame) -> DataFrame:
         """The pairs (a, b) whose similarity reaches the threshold, measured exactly."""
@@ -182,10 +196,11 @@ class _Space:
 
 
 def _region_members(nodes: DataFrame) -> DataFrame:
-    """(region, node, head) for regions with at least two nodes; the head is their first pivot."""
-    members = nodes.select(F.explode("pivots").alias("region"), "node")
+    """Region, node, size, sketch and head of regions with at least two nodes; the head is their first pivot."""
+    members = nodes.select(F.explode("pivots").alias("region"), "node", "size", *SKETCH)
     heads = (members.groupBy("region")
-             .agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node").alias("rank"), "node")).alias("head"))
+             .agg(F.count("*").alias("n"),
+                  F.min(F.struct(F.xxhash64("node").alias("rank"), "node", "size", *SKETCH)).alias("head"))
              .filter("n > 1").select("region", "head"))
     return members.join(heads, "region")
 
@@ -193,15 +208,14 @@ def _region_members(nodes: DataFrame) -> DataFrame:
 def _join_regions(space: _Space) -> DataFrame:
     """(node, component) of all nodes that have a link."""
     members = written(_region_members(space.nodes), "regions")
-    heads = (members.filter("node != head.node").select(F.col("node").alias("a"), F.col("head.node").alias("b"))
-             .distinct())
+    heads = (members.filter(F.expr("node != head.node") & _sketches_match("head", space.percent))
+             .select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct())
     links = space.links(space.near(heads).groupBy("a").agg(F.min_by("b", F.xxhash64("b")).alias("b")))
-    components = written(connected_components(links), "components")
-    members, pivots = members.select("region", "node"), 1
+    components = connected_components(links)
+    members, pivots = members.drop("head"), 1
     while True:
         pivots *= COMMON_DOCUMENTS
-        placed = (members.join(components, "node", "left")
-                  .select("region", "node", F.coalesce("component", "node").alias("component")))
+        placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         mixed = (placed.groupBy("region").agg(F.count("*").alias("n"), F.min("component").alias("low"),
                                               F.max("component").alias("high"))
                  .filter("low < high").select("region", "n"))
@@ -209,16 +223,16 @@ def _join_regions(space: _Space) -> DataFrame:
         placed = written(placed.join(mixed, "region").withColumn("is_pivot", turn), "regions")
         if placed.isEmpty():
             return components
-        other = placed.filter("is_pivot").select("region", F.col("node").alias("b"),
-                                                 F.col("component").alias("b_component"))
+        other = placed.filter("is_pivot").select("region", F.struct("node", "component", "size", *SKETCH).alias("pivot"))
         pairs = (placed.join(other, "region")
-                 .filter("component != b_component AND (NOT is_pivot OR node < b)")
-                 .select(F.col("node").alias("a"), "b").distinct())
+                 .filter(F.expr("component != pivot.component AND (NOT is_pivot OR node < pivot.node)")
+                         & _sketches_match("pivot", space.percent))
+                 .select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct())
         found = space.links(space.near(pairs))
         if not found.isEmpty():
             links = links.union(found)
-            components = written(connected_components(links), "components")
-        members = placed.filter("NOT is_pivot").select("region", "node")
+            components = connected_components(links)
+        members = placed.filter("NOT is_pivot").select("region", "node", "size", *SKETCH)
 
 
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -238,12 +252,13 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     common = common_shingles(texts, width, percent)
     described = written(texts.mapInArrow(
         _describe(width, percent, common),
-        "id long, size long, print_a long, print_b long, parity array<long>, pivots array<long>"), "described")
+        "id long, size long, print_a long, print_b long, parity array<long>, pivots array<long>, "
+        + ", ".join(f"{c} long" for c in SKETCH)), "described")
     prints = ["size", "print_a", "print_b"]
     filled = described.filter("size > 0")
     kept = filled.groupBy(*prints).agg(F.min("id").alias("node"))
     nodes = written(filled.join(kept.withColumnRenamed("node", "id"), [*prints, "id"], "left_semi")
-                    .select(F.col("id").alias("node"), "size", "parity", "pivots")
+                    .select(F.col("id").alias("node"), "size", "parity", "pivots", *SKETCH)
                     .dropDuplicates(["node", "size"]), "nodes")
     components = _join_regions(_Space(texts, nodes, width, percent))
     classed = kept.join(components, "node", "left").select(

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from plaudit.llm import components
 from plaudit.llm.jaccard_join import similar_documents
 
 
@@ -67,3 +68,19 @@ def test_empty_table_and_clashing_columns(spark):
     df = spark.createDataFrame([(1, "a b c", 1, "x", 9), (1, "a b c", 1, "x", 9)],
                                "doc_id long, text string, size int, node string, id int")
     assert [tuple(r) for r in similar_documents(df).collect()] == [(1, 1, 1)] * 2
+
+
+@pytest.mark.parametrize("block", [1 << 20, 7])
+def test_components_of_a_path_a_star_and_a_ring(spark, monkeypatch, block):
+    monkeypatch.setattr(components, "BLOCK_LINKS", block)
+    path = [(i, i + 1) for i in range(100, 120)]
+    star = [(50, i) for i in range(51, 60)]
+    ring = [(10, 30), (30, 20), (20, 10)]
+    links = spark.createDataFrame(path + star + ring + [(7, 7), (None, 8), (30, 10)], "a long, b long")
+    found = {tuple(r) for r in components.connected_components(links).collect()}
+    assert found == ({(i, 100) for i in range(100, 121)} | {(i, 50) for i in range(50, 60)}
+                     | {(i, 10) for i in (10, 20, 30)})
+
+
+def test_no_links_give_no_components(spark):
+    assert components.connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
