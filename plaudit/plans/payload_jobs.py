@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plaudit.operators import payloads as payload_ops
+from plaudit.operators.app_versions import sentiment_by_version
 from plaudit.schemas import RAW_STAGE, STORE_PAYLOAD
 from plaudit.session import fresh_dir
 from plaudit.sources.latest_state import LatestStateTable
@@ -53,6 +54,12 @@ def refresh_latest_payloads(spark: SparkSession, root: str) -> DataFrame:
     return refresh_latest(spark, fresh_dir(spark, "latest"), t.store_payloads, t.bank_apps)
 
 
+def sentiment_by_app_version(spark: SparkSession, root: str) -> DataFrame:
+    """Show which app update brought complaints."""
+    t = Tables(spark, root)
+    return sentiment_by_version(payload_ops.latest_payloads(t.store_payloads, t.bank_apps), t.resources())
+
+
 LEDGER_SCHEMA = StructType([StructField("landing_batch", StringType(), True),
                             StructField("run_id", StringType(), True)])
 
