@@ -74,8 +74,9 @@ def ngram_counts(tokens: DataFrame, id_col: str) -> DataFrame:
 
 
 def review_total(tokens: DataFrame) -> DataFrame:
-    """One-row DataFrame with n, the number of reviews with a token."""
-    return tokens.filter(F.size("tokens") > 0).agg(F.count(F.lit(1)).alias("n"))
+    """One-row DataFrame with n, the number of reviews with a term."""
+    has_term = F.exists("tokens", lambda t: F.char_length(t) >= MIN_TERM_CHARS)
+    return tokens.filter(has_term).agg(F.count(F.lit(1)).alias("n"))
 
 
 def vocabulary(counts: DataFrame, n_reviews: DataFrame, id_col: str,

@@ -277,7 +277,7 @@ REVIEW_NGRAM_COUNTS_SQL = f"SELECT export_seq, term, count(*) AS tf FROM ({_TERM
 
 _VOCABULARY_SQL = f"""
 WITH counts AS ({REVIEW_NGRAM_COUNTS_SQL}),
-total AS (SELECT count(*) AS n FROM ({_TOKENS_SQL}) WHERE len(tokens) > 0),
+total AS (SELECT count(DISTINCT export_seq) AS n FROM counts),
 df AS (SELECT term, count(*) AS df FROM counts GROUP BY term)
 SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_index, df, n
 FROM df, total WHERE df >= 5 AND df <= 0.85 * n

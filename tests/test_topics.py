@@ -95,6 +95,17 @@ def test_zero_centroid_is_a_candidate(spark):
     assert got[2] == (1, 0.0)
 
 
+def test_vocabulary_limits_count_reviews_with_a_term(spark):
+    # Made-up tokens: 20 reviews with terms, 5 whose tokens all have one character.
+    reach = {"four": 4, "five": 5, "seventeen": 17, "eighteen": 18}
+    rows = [(i, [term for term, n in reach.items() if i < n] or ["other"]) for i in range(20)]
+    rows += [(i, ["a", "b"]) for i in range(20, 25)]
+    tokens = spark.createDataFrame(rows, "id long, tokens array<string>")
+    counts = topics.ngram_counts(tokens, "id").filter("term NOT LIKE '% %'")
+    found = topics.vocabulary(counts, topics.review_total(tokens), "id").collect()
+    assert [tuple(r) for r in sorted(found)] == [("five", 0, 5, 20), ("seventeen", 1, 17, 20)]
+
+
 def test_kmeans_recovers_planted_topics(spark):
     # Made-up reviews drawn from three disjoint vocabularies.
     vocab = [["fee", "charge", "cost", "price"], ["login", "password", "otp", "account"],
