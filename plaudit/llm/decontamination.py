@@ -26,6 +26,8 @@ BROADCAST_WINDOWS = 500_000
 # Everything but letters, digits and sentence ends parts tokens.
 _BETWEEN = r"[^\p{L}\p{M}\p{N}.!?]+"
 _SENTENCE_ENDS = ".!?"
+# What parts a word from sentence ends that stand alone, as in "how many ? None".
+_BEFORE_LONE_ENDS = r"(?<=[\p{L}\p{M}\p{N}.!?])[^\p{L}\p{M}\p{N}.!?]++(?=[.!?]++(?![\p{L}\p{M}\p{N}]))"
 _NUMBER = r"\p{Nd}"
 _NAME = r"^\p{Lu}\p{Ll}"
 
@@ -37,13 +39,17 @@ UNITS = ("mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards
 
 
 def tokens(text: Column) -> Column:
-    """Words and numbers of a text, each with the sentence end that follows it."""
-    return F.split(text, _BETWEEN)
+    """Words and numbers of a text, each with the sentence end that follows it, attached or not.
+
+    Only the first token can be empty or have no word, when the text begins so, and
+    only the last can be empty.
+    """
+    return F.split(F.regexp_replace(text, _BEFORE_LONE_ENDS, ""), _BETWEEN)
 
 
 def plain(token: Column) -> Column:
-    """A token in lower case, without sentence ends."""
-    return F.rtrim(F.lower(token), F.lit(_SENTENCE_ENDS))
+    """A token in lower case, without the sentence ends around it."""
+    return F.btrim(F.lower(token), F.lit(_SENTENCE_ENDS))
 
 
 def template(window: Column) -> Column:
