@@ -37,6 +37,12 @@ UNITS = ("mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards
          "gallons", "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks", "month",
          "months", "year", "years", "cent", "cents", "dollar", "dollars", "euro", "euros", "percent", "degrees")
 
+# Words that begin sentences and are no names, also where the benchmark never has them in lower case.
+FIRST_WORDS = ("a", "an", "the", "this", "that", "these", "those", "there", "he", "she", "it", "they", "we", "you", "i",
+               "his", "her", "its", "their", "if", "in", "on", "at", "after", "before", "for", "from", "to", "and", "but",
+               "then", "how", "what", "when", "where", "which", "who", "whose", "why", "is", "are", "was", "were", "do",
+               "does", "did", "can", "each", "every", "all", "some", "find", "calculate")
+
 
 def tokens(text: Column) -> Column:
     """Words and numbers of a text, each with the sentence end that follows it, attached or not.
@@ -52,23 +58,38 @@ def plain(token: Column) -> Column:
     return F.btrim(F.lower(token), F.lit(_SENTENCE_ENDS))
 
 
-def template(window: Column) -> Column:
-    """The window with typed placeholders.
+def _kind(token: Column, before: Column) -> Column:
+    """The placeholder of a number, of a unit after a number or of a capitalised word, null for other tokens."""
+    return (F.when(token.rlike(_NUMBER), "<number>")
+            .when(before.rlike(_NUMBER) & plain(token).isin(*UNITS), "<unit>")
+            .when(F.ltrim(token, F.lit(_SENTENCE_ENDS)).rlike(_NAME), "<name>"))
 
-    A capitalised word is a name unless it starts the window or a sentence.
-    """
-    def typed(token: Column, before: Column) -> Column:
-        return (F.when(token.rlike(_NUMBER), "<number>")
-                .when(before.rlike(_NUMBER) & plain(token).isin(*UNITS), "<unit>")
-                .when(token.rlike(_NAME) & ~before.rlike("[.!?]$"), "<name>")
-                .otherwise(plain(token)))
-    before = F.concat(F.array(F.lit(None).cast("string")), F.slice(window, F.lit(1), F.size(window) - 1))
-    return F.zip_with(window, before, typed)
 
+def _templates(items: DataFrame) -> DataFrame:
+    """Add ``shape``: the words of each item in lower case, with typed placeholders.
 
-def _slots(window: Column, shape: Column) -> Column:
-    """The plain value of each placeholder of a window, null at the other places."""
-    return F.zip_with(window, shape, lambda token, kind: F.when(kind.startswith("<"), plain(token)))
+    A capitalised word is a name within a sentence.  At the start of a sentence it is one
+    unless the benchmark has it in lower case too, or it is a usual first word, and
+    the same item does not use it as a name elsewhere.
+    """
+    starts = F.transform("words", lambda token, i: (i == 0) | F.get("words", i - 1).rlike("[.!?]$"))
+    items = items.withColumn("tokens", F.zip_with("words", starts, lambda token, start: F.struct(
+        token.alias("token"), start.alias("starts"))))
+    capital = F.filter("tokens", lambda t: F.ltrim(t["token"], F.lit(_SENTENCE_ENDS)).rlike(_NAME))
+    names = F.transform(F.filter(capital, lambda t: ~t["starts"]), lambda t: plain(t["token"]))
+    first = F.array_distinct(F.transform(F.filter(capital, lambda t: t["starts"]), lambda t: plain(t["token"])))
+    items = written(items.select("item", "item_id", "words", F.array_except(first, names).alias("first")), "items")
+    lower = (items.select(F.explode("words").alias("word")).filter(~F.col("word").rlike(r"\p{Lu}"))
+             .select(plain(F.col("word")).alias("word")).distinct())
+    opening = items.select("item", F.explode("first").alias("word"))
+    usual = (opening.join(lower, "word", "left_semi").unionByName(opening.filter(F.col("word").isin(*FIRST_WORDS)))
+             .groupBy("item").agg(F.collect_set("word").alias("usual")))
+
+    def typed(token: Column, i: Column) -> Column:
+        kind = _kind(token, F.get("words", i - 1))
+        common = (kind == "<name>") & F.coalesce(F.array_contains("usual", plain(token)), F.lit(False))
+        return F.when(common, plain(token)).otherwise(F.coalesce(kind, plain(token)))
+    return items.join(usual, "item", "left").select("item_id", "words", F.transform("words", typed).alias("shape"))
 
 
 def benchmark_windows(benchmark: DataFrame, id_column: str, text_column: str, window: int) -> DataFrame:
@@ -79,12 +100,12 @@ def benchmark_windows(benchmark: DataFrame, id_column: str, text_column: str, wi
     """
     items = (benchmark.select(F.col(id_column).cast("long").alias("item_id"),
                               F.filter(tokens(F.col(text_column)), lambda t: plain(t) != "").alias("words"))
-             .filter(F.size("words") > 1).distinct())
+             .filter(F.size("words") > 1).distinct().withColumn("item", F.xxhash64("item_id", "words")))
     starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - window))
     # Written, so that the steps below read each template instead of building it again.
-    shaped = written(items.select("item_id", "words", F.explode(starts).alias("place"))
-                     .select("item_id", "place", F.slice("words", F.col("place") + 1, F.lit(window)).alias("window"))
-                     .withColumn("shape", template(F.col("window"))), "templates")
+    shaped = written(_templates(items).select("item_id", "words", "shape", F.explode(starts).alias("place"))
+                     .select("item_id", "place", *(F.slice(c, F.col("place") + 1, F.lit(window)).alias(c)
+                                                   for c in ("words", "shape"))), "templates")
 
     def pair(word: Column, at: Column) -> Column:
         following = F.get("shape", at + 1)
@@ -93,9 +114,8 @@ def benchmark_windows(benchmark: DataFrame, id_column: str, text_column: str, wi
                                      word.alias("first"), following.alias("second")))
 
     return (shaped.withColumn("anchor", F.array_max(F.transform("shape", pair))).filter("anchor IS NOT NULL")
-            .select("item_id", "place", F.size("window").alias("width"), F.xxhash64("shape").alias("template"),
-                    "anchor.first", "anchor.second", (-F.col("anchor.turn")).alias("anchor_at"),
-                    _slots(F.col("window"), F.col("shape")).alias("item_slots")))
+            .select("item_id", "place", "shape", F.transform("words", plain).alias("item_words"),
+                    "anchor.first", "anchor.second", (-F.col("anchor.turn")).alias("anchor_at")))
 
 
 def _anchored(documents: DataFrame, windows: DataFrame) -> DataFrame:
@@ -106,7 +126,7 @@ def _anchored(documents: DataFrame, windows: DataFrame) -> DataFrame:
                      .alias("at", "pair"))
              .select("id", "at", plain(F.col("pair.first")).alias("first"), plain(F.col("pair.second")).alias("second")))
     return (pairs.join(windows, ["first", "second"])
-            .select("id", F.struct("item_id", "place", "width", "template", "item_slots",
+            .select("id", F.struct("item_id", "place", "shape", "item_words",
                                    (F.col("at") - F.col("anchor_at")).alias("start")).alias("hit"))
             .filter("hit.start >= 0").groupBy("id").agg(F.collect_set("hit").alias("hits")))
 
@@ -125,15 +145,22 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str =
     sent = F.broadcast(windows) if windows.count() <= BROADCAST_WINDOWS else windows
     hits = written(_anchored(texts, sent), "anchored")
     holders = written(hits.select("id"), "holders")
+    # The document's words at each hit, led by the word before them.
     located = F.transform("hits", lambda hit: hit.withField(
-        "window", F.slice("words", hit["start"] + 1, hit["width"])))
+        "window", F.slice("words", hit["start"] + 1, F.size(hit["shape"]) + 1)))
+
+    def same(kind: Column, i: Column) -> Column:
+        token = F.get("window", i + 1)
+        return (plain(token) == F.get("item_words", i)) | (kind.startswith("<") & (_kind(token, F.get("window", i)) == kind))
+
+    slots = F.transform("shape", lambda kind, i: F.when(kind.startswith("<"), F.struct(
+        F.get("item_words", i).alias("was"), plain(F.get("window", i + 1)).alias("now"))))
     found = (texts.join(holders, "id", "left_semi").join(hits, "id")
-             .select("id", "hits", tokens(F.col("text")).alias("words"))
+             .select("id", "hits", F.concat(F.array(F.lit(None).cast("string")), tokens(F.col("text"))).alias("words"))
              .select("id", F.explode(located).alias("hit")).select("id", "hit.*")
-             .withColumn("shape", template(F.col("window"))).filter(F.xxhash64("shape") == F.col("template"))
-             .select("id", "item_id", "place", (F.col("start") - F.col("place")).alias("shift"), F.filter(F.arrays_zip(
-                 F.col("item_slots").alias("was"), _slots(F.col("window"), F.col("shape")).alias("now")),
-                 lambda slot: slot["was"].isNotNull()).alias("slots")))
+             .filter(F.forall(F.transform("shape", same), lambda held: held))
+             .select("id", "item_id", "place", (F.col("start") - F.col("place")).alias("shift"),
+                     F.filter(slots, lambda slot: slot.isNotNull()).alias("slots")))
     # One copy of an item has one shift; it has no more windows than the item.
     copies = (found.groupBy("id", "item_id", "shift")
               .agg(F.collect_set("place").alias("places"),
