@@ -7,8 +7,9 @@ template windows, and when the values in the placeholders changed consistently:
 what was one name in the item must be one name in the document.
 
 All steps are built-in column functions.  Every two words in a row of a document
-are looked up among one pair of plain words from each benchmark window; templates
-are built only where such an anchor was found.
+are looked up among one pair of plain words from each benchmark window; windows
+are compared only where such an anchor was found.  What has no plain words to look
+up, such as a sum, is looked up by its exact tokens and must be the same in the document.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ _BETWEEN = r"[^\p{L}\p{M}\p{N}.!?]+"
 _SENTENCE_ENDS = ".!?"
 # What parts a word from sentence ends that stand alone, as in "how many ? None".
 _BEFORE_LONE_ENDS = r"(?<=[\p{L}\p{M}\p{N}.!?])[^\p{L}\p{M}\p{N}.!?]++(?=[.!?]++(?![\p{L}\p{M}\p{N}]))"
+# Scripts that write words without spaces: each character is a token.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_BETWEEN_CHARACTERS = (rf"(?<=[{_UNSPACED}])(?=[\p{{L}}\p{{N}}])"
+                       rf"|(?<=[\p{{L}}\p{{M}}\p{{N}}.!?])(?=[{_UNSPACED}&&[\p{{L}}]])")
 _NUMBER = r"\p{Nd}"
 _NAME = r"^\p{Lu}\p{Ll}"
 
@@ -50,7 +55,9 @@ def tokens(text: Column) -> Column:
     Only the first token can be empty or have no word, when the text begins so, and
     only the last can be empty.
     """
-    return F.split(F.regexp_replace(text, _BEFORE_LONE_ENDS, ""), _BETWEEN)
+    joined = F.regexp_replace(text, _BEFORE_LONE_ENDS, "")
+    return (F.when(text.rlike(f"[{_UNSPACED}]"), F.split(joined, f"{_BETWEEN}|{_BETWEEN_CHARACTERS}"))
+            .otherwise(F.split(joined, _BETWEEN)))
 
 
 def plain(token: Column) -> Column:
@@ -92,41 +99,68 @@ def _templates(items: DataFrame) -> DataFrame:
     return items.join(usual, "item", "left").select("item_id", "words", F.transform("words", typed).alias("shape"))
 
 
+def _anchors(window: int) -> Column:
+    """What to look up for the window at ``place`` of ``shape``: one or two structs.
+
+    The longest two plain words in a row serve best, then two around one placeholder.  A
+    window without either takes the nearest such pair of its item, and also its own
+    longest pair of exact tokens, or its only token.  ``gap`` is the distance of the two.
+    """
+    place, end = F.col("place"), F.least(F.col("place") + window, F.size("shape"))
+
+    def plain_pair(at: Column) -> Column:
+        words = [F.get("shape", at + i) for i in range(3)]
+        held = [~F.coalesce(word, F.lit("<")).startswith("<") for word in words]
+        gap = F.when(held[0] & held[1], 1).when(held[0] & held[2], 2)
+        second = F.when(gap == 1, words[1]).otherwise(words[2])
+        outside = F.greatest(place - at, at + gap - end + 1, F.lit(0))
+        return F.when(gap.isNotNull(), F.struct(
+            (-outside).alias("near"), (-gap).alias("close"), (F.length(words[0]) + F.length(second)).alias("length"),
+            (-at).alias("turn"), words[0].alias("first"), second.alias("second")))
+
+    def exact_pair(at: Column) -> Column:
+        first, second = plain(F.get("words", at)), plain(F.get("words", at + 1))
+        return F.struct((F.length(first) + F.length(second)).alias("length"), (-at).alias("turn"), first.alias("first"),
+                        second.alias("second"))
+
+    def anchor(pair: Column, gap: Column, exact: bool) -> Column:
+        return F.struct(pair["first"].alias("first"), pair["second"].alias("second"), gap.cast("int").alias("gap"),
+                        (-pair["turn"] - place).alias("anchor_at"), F.lit(exact).alias("exact"))
+
+    around = F.sequence(F.greatest(place - 2 * window, F.lit(0)), F.least(end + 2 * window, F.size("shape")) - 1)
+    best = F.array_max(F.transform(around, plain_pair))
+    own = F.when(end - place > 1, anchor(F.array_max(F.transform(F.sequence(place, end - 2), exact_pair)), F.lit(1), True)
+                 ).otherwise(F.struct(plain(F.get("words", place)).alias("first"), F.lit("").alias("second"),
+                                      F.lit(0).alias("gap"), F.lit(0).alias("anchor_at"), F.lit(True).alias("exact")))
+    return F.array_compact(F.array(F.when(best.isNotNull(), anchor(best, -best["close"], False)),
+                                   F.when(best.isNull() | (best["near"] < 0), own)))
+
+
 def benchmark_windows(benchmark: DataFrame, id_column: str, text_column: str, window: int) -> DataFrame:
-    """Template windows of every item, each with its longest pair of plain words as anchor.
+    """Template windows of every item, each with one or two anchors by which to look it up.
 
-    An item shorter than ``window`` is one window.  A window without two plain
-    words in a row has nothing to look up and is left out.
+    An item shorter than ``window`` is one window.
     """
     items = (benchmark.select(F.col(id_column).cast("long").alias("item_id"),
                               F.filter(tokens(F.col(text_column)), lambda t: plain(t) != "").alias("words"))
-             .filter(F.size("words") > 1).distinct().withColumn("item", F.xxhash64("item_id", "words")))
+             .filter(F.size("words") > 0).distinct().withColumn("item", F.xxhash64("item_id", "words")))
     starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - window))
-    # Written, so that the steps below read each template instead of building it again.
-    shaped = written(_templates(items).select("item_id", "words", "shape", F.explode(starts).alias("place"))
-                     .select("item_id", "place", *(F.slice(c, F.col("place") + 1, F.lit(window)).alias(c)
-                                                   for c in ("words", "shape"))), "templates")
-
-    def pair(word: Column, at: Column) -> Column:
-        following = F.get("shape", at + 1)
-        both = ~word.startswith("<") & ~following.startswith("<")
-        return F.when(both, F.struct((F.length(word) + F.length(following)).alias("length"), (-at).alias("turn"),
-                                     word.alias("first"), following.alias("second")))
-
-    return (shaped.withColumn("anchor", F.array_max(F.transform("shape", pair))).filter("anchor IS NOT NULL")
-            .select("item_id", "place", "shape", F.transform("words", plain).alias("item_words"),
-                    "anchor.first", "anchor.second", (-F.col("anchor.turn")).alias("anchor_at")))
+    return (_templates(items).withColumn("place", F.explode(starts)).withColumn("anchor", F.explode(_anchors(window)))
+            .select("item_id", "place", F.slice("shape", F.col("place") + 1, F.lit(window)).alias("shape"),
+                    F.transform(F.slice("words", F.col("place") + 1, F.lit(window)), plain).alias("item_words"), "anchor.*"))
 
 
-def _anchored(documents: DataFrame, windows: DataFrame) -> DataFrame:
+def _anchored(documents: DataFrame, windows: DataFrame, gaps: list[int]) -> DataFrame:
     """(id, hits): where each document has the anchor of which benchmark window."""
-    following = F.slice("words", F.lit(2), F.greatest(F.lit(0), F.size("words") - 1))
+    later = [F.slice("words", F.lit(gap + 1), F.size("words")).alias(f"after_{gap}") for gap in gaps if gap]
+    ends = [F.struct(F.lit(gap).alias("gap"), (plain(F.col(f"tokens.after_{gap}")) if gap else F.lit("")).alias("second"))
+            for gap in gaps]
     pairs = (documents.select("id", tokens(F.col("text")).alias("words"))
-             .select("id", F.posexplode_outer(F.arrays_zip(F.col("words").alias("first"), following.alias("second")))
-                     .alias("at", "pair"))
-             .select("id", "at", plain(F.col("pair.first")).alias("first"), plain(F.col("pair.second")).alias("second")))
-    return (pairs.join(windows, ["first", "second"])
-            .select("id", F.struct("item_id", "place", "shape", "item_words",
+             .select("id", F.posexplode_outer(F.arrays_zip(F.col("words").alias("first"), *later)).alias("at", "tokens"))
+             .select("id", "at", plain(F.col("tokens.first")).alias("first"), F.explode(F.array(*ends)).alias("end"))
+             .select("id", "at", "first", "end.*"))
+    return (pairs.join(windows, ["first", "second", "gap"])
+            .select("id", F.struct("item_id", "place", "shape", "item_words", "exact",
                                    (F.col("at") - F.col("anchor_at")).alias("start")).alias("hit"))
             .filter("hit.start >= 0").groupBy("id").agg(F.collect_set("hit").alias("hits")))
 
@@ -143,7 +177,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str =
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     windows = written(benchmark_windows(benchmark, item_column, item_text_column, window), "windows")
     sent = F.broadcast(windows) if windows.count() <= BROADCAST_WINDOWS else windows
-    hits = written(_anchored(texts, sent), "anchored")
+    gaps = sorted(row.gap for row in windows.select("gap").distinct().collect())
+    hits = written(_anchored(texts, sent, gaps or [1]), "anchored")
     holders = written(hits.select("id"), "holders")
     # The document's words at each hit, led by the word before them.
     located = F.transform("hits", lambda hit: hit.withField(
@@ -151,7 +186,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str =
 
     def same(kind: Column, i: Column) -> Column:
         token = F.get("window", i + 1)
-        return (plain(token) == F.get("item_words", i)) | (kind.startswith("<") & (_kind(token, F.get("window", i)) == kind))
+        return (plain(token) == F.get("item_words", i)) | (
+            ~F.col("exact") & kind.startswith("<") & (_kind(token, F.get("window", i)) == kind))
 
     slots = F.transform("shape", lambda kind, i: F.when(kind.startswith("<"), F.struct(
         F.get("item_words", i).alias("was"), plain(F.get("window", i + 1)).alias("now"))))
