@@ -85,7 +85,8 @@ class Tree(HTMLParser):
     def __post_init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []
-        self.hidden = self.links = 0
+        self.hidden: list[str] = []
+        self.links = 0
         self.line: list[str] = []
         self.linked = 0
         self._begin("html", [])
@@ -127,11 +128,13 @@ class Tree(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag in HIDDEN:
-            self.hidden += 1
+            if tag == "option" and self.hidden[-1:] == ["option"]:
+                self.hidden.pop()
+            self.hidden.append(tag)
             return
         if self.hidden and tag != "body":
             return
-        self.hidden = 0
+        self.hidden.clear()
         if tag == "a":
             self.links = 1
         if tag == "br" or tag == "hr":
@@ -150,10 +153,16 @@ class Tree(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag in HIDDEN:
-            self.hidden = max(0, self.hidden - 1)
-        elif self.hidden:
+            if tag in self.hidden:
+                while self.hidden.pop() != tag:
+                    pass
+            return
+        # An option outside a select list ends with the element around it.
+        if self.hidden == ["option"] and self._last(tag):
+            self.hidden.clear()
+        if self.hidden:
             return
-        elif tag == "a":
+        if tag == "a":
             self.links = 0
         elif tag not in INLINE and (at := self._last(tag)):
             self._close(at)
