@@ -5,12 +5,16 @@ telling name, a cloud access key, a long hexadecimal run.  A fourth search looks
 near words such as "bearer" or "signature" for strings that say nothing new to a
 reader of code: each candidate is compressed with zstandard, primed with common
 identifiers and with the text around the candidate.  A name or path compresses to few new bytes,
-a random key does not; what stays nearly as long as it was is reported.
+a random key does not; what needs nearly as many as a random string of its length and
+alphabet is reported.  Keys wrapped over several lines are judged and reported as one.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from functools import lru_cache
 
 import pandas as pd
 import zstandard
@@ -33,6 +37,11 @@ SENSITIVE = re.compile(r"(?ai:passw|secret|token|key|credential|auth|bearer|sign
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
 MIXED = re.compile(r"(?=.*[0-9]).*[A-Za-z]")
 REACH = 64
+# What may stand between the lines of a wrapped key, also in a quoted string.
+LINE_BREAK = re.compile(r"[\x20\t]*(?:\r?\n|\\r?(?=n))[\x20\t]*")
+LAST_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}(?![^\s\"'\\])")
+ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", string.digits + string.ascii_lowercase,
+             string.digits + string.ascii_uppercase, string.digits + string.ascii_letters + "+/")
 SURROUNDINGS = 512
 NOVELTY = 0.85
 
@@ -46,17 +55,48 @@ IDENTIFIERS = (
 )
 
 
+@lru_cache(maxsize=1024)
+def _random_string(alphabet: str, length: int) -> bytes:
+    return "".join(random.Random(length).choices(alphabet, k=length)).encode()
+
+
 def novelty(value: str, surroundings: str, identifiers: str = IDENTIFIERS) -> float:
-    """Share of ``value`` that is new: its added compressed bytes by its length."""
+    """Share of ``value`` that is new: its added compressed bytes by those of a random string like it."""
     primed = zstandard.ZstdCompressionDict((identifiers + surroundings).encode("utf-8", "replace"),
                                            dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False, write_dict_id=False)
     data = value.encode("utf-8", "replace")
-    return min(1.0, (len(compressor.compress(data)) - len(compressor.compress(b""))) / len(data))
+    characters = set(value) - set("\r\n\t =")
+    alphabet = next((a for a in ALPHABETS if characters <= set(a)), ALPHABETS[-1])
+    empty = len(compressor.compress(b""))
+    needed = min(len(data), len(compressor.compress(_random_string(alphabet, len(data)))) - empty)
+    return min(1.0, (len(compressor.compress(data)) - empty) / needed)
 
 
 def _around(text: str, start: int, end: int) -> str:
-    return text[max(0, start - SURROUNDINGS):start] + " " + text[end:end + SURROUNDINGS]
+    """The text on both sides, without copies of what stands between or of the value that it assigns."""
+    value = text[start:end]
+    reach = SURROUNDINGS + len(value)
+    before, after = text[max(0, start - reach):start], text[end:end + reach]
+    for copy in (value, value.rstrip("=").rpartition("=")[2]):
+        if len(copy) >= MIN_VALUE:
+            before, after = before.replace(copy, " "), after.replace(copy, " ")
+    return before[-SURROUNDINGS:] + " " + after[:SURROUNDINGS]
+
+
+def _wrapped_end(text: str, first: re.Match) -> int:
+    """Where the lines end that continue a candidate: all as long as it, the last one perhaps shorter."""
+    end, lines, width = first.end(), 1, len(first[0])
+    while gap := LINE_BREAK.match(text, end):
+        line = CANDIDATE.match(text, gap.end())
+        if line and len(line[0]) == width:
+            end, lines = line.end(), lines + 1
+            continue
+        last = LAST_LINE.match(text, gap.end())
+        if last and len(last[0]) < width and (lines > 1 or last[0].endswith("=") or text[last.end():].lstrip()[:8] == "-----END"):
+            end = last.end()
+        break
+    return end
 
 
 def scan(text: str | None) -> list[tuple[str, int, int, str, float]]:
@@ -70,12 +110,25 @@ def scan(text: str | None) -> list[tuple[str, int, int, str, float]]:
     found = [(kind, m.start(), m.end(), m[0], novelty(m[value], _around(text, m.start(), m.end())))
              for kind, m, value in matches]
     if any(stem in lowered for stem in SENSITIVE_STEMS):
+        taken = sorted((m.start(), m.end()) for _, m, _ in matches)
+        ends, at = {end for _, end in taken}, 0
         for m in CANDIDATE.finditer(text):
-            if (MIXED.match(m[0]) and SENSITIVE.search(text, max(0, m.start() - REACH), m.start())
-                    and not any(other.start() < m.end() and m.start() < other.end() for _, other, _ in matches)):
-                share = novelty(m[0], _around(text, m.start(), m.end()))
+            if m.start() < at or not MIXED.match(m[0]):
+                continue
+            # A line right after a find may be the rest of it.
+            gap = re.search(r"[\x20\t]*\r?\n[\x20\t]*$", text[max(0, m.start() - REACH):m.start()])
+            follows = gap and m.start() - len(gap[0]) in ends
+            if not follows and not SENSITIVE.search(text, max(0, m.start() - REACH), m.start()):
+                continue
+            for end in sorted({_wrapped_end(text, m), m.end()}, reverse=True):
+                if any(start < end and m.start() < stop for start, stop in taken):
+                    continue
+                share = novelty(text[m.start():end], _around(text, m.start(), end))
                 if share >= NOVELTY:
-                    found.append(("novel", m.start(), m.end(), m[0], share))
+                    found.append(("novel", m.start(), end, text[m.start():end], share))
+                    ends.add(end)
+                    at = end
+                    break
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
