@@ -26,10 +26,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = jaccard_join.similar_documents(docs)
-    others = written(groups.filter("doc_id != component_id").select("doc_id").distinct(), "duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: the smallest id, and one row where ids are equal or null."""
+    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    groups = written(jaccard_join.similar_documents(rows, id_column="row").join(rows.select("row", "doc_id"), "row"), "groups")
+    kept = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("kept"))
+    others = written(groups.select("row").join(kept.select("kept.row"), "row", "left_anti"), "duplicates")
+    return rows.join(others, "row", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +47,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources to their target weights: one row per piece of text, by output shard and slot."""
-    return source_mixing.mixed_texts(docs, source_mixing.mix_sources(docs))
+    # Ids may be null or repeated; what has the same key has the same text.
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "source", "text"))
+    return source_mixing.mixed_texts(keyed, source_mixing.mix_sources(keyed, id_column="key"), key_column="key")
 
 
 STAGES = [

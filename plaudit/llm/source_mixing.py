@@ -219,16 +219,20 @@ def _cut(batches):
             names=["shard", "slot", "source_id", "source", "text"])
 
 
-def mixed_texts(documents: DataFrame, mix: Mix, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def mixed_texts(documents: DataFrame, mix: Mix, id_column: str = "doc_id", text_column: str = "text",
+                key_column: str | None = None) -> DataFrame:
     """The mix itself: (shard, slot, id, source, text), one row per piece of a document.
 
-    The ids of ``documents`` must be unique.  A slot holds the pieces with its
-    source, shard and slot number.
+    ``key_column``, by default the id, is the column that the mix was planned with as
+    id; rows with the same key must have the same id and text.  A slot holds the pieces
+    with its source, shard and slot number.
     """
-    pieces = (mix.pieces.join(mix.documents.select("source_no", "start", "id", "source"), ["source_no", "start"])
-              .groupBy("id", "source")
+    pieces = (mix.pieces.join(mix.documents.select("source_no", "start", F.col("id").alias("key"), "source"),
+                              ["source_no", "start"])
+              .groupBy("key", "source")
               .agg(F.collect_list(F.struct("shard", "slot", "from_word", "n_words")).alias("pieces")))
-    return (documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-            .join(pieces, "id").select("id", "source", "text", "pieces")
+    return (documents.select(F.col(key_column or id_column).cast("long").alias("key"),
+                             F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+            .dropDuplicates(["key"]).join(pieces, "key").select("id", "source", "text", "pieces")
             .mapInArrow(_cut, "shard long, slot long, source_id long, source string, text string")
             .withColumnRenamed("source_id", id_column))
