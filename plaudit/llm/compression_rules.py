@@ -33,8 +33,8 @@ class Band:
 # Prose of any European language lies well within these limits at zstandard level 3.
 DOCUMENT_BANDS = (Band(256, 1.05, 3.0), Band(1024, 1.25, 3.2), Band(4096, 1.45, 3.6), Band(32768, 1.6, 4.5),
                   Band(262144, 1.7, 6.0))
-CHUNK_BYTES = 4096
-CHUNK_BAND = Band(CHUNK_BYTES, 1.3, 8.0)
+# A text is cut into chunks of the largest of these sizes that it fills.
+CHUNK_BANDS = (Band(256, 1.12, 5.0), Band(1024, 1.28, 7.0), Band(4096, 1.3, 8.0))
 LEVEL = 3
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -75,7 +75,13 @@ def _within(ratio: float, size: int, bands: Sequence[Band]) -> bool:
     return band is None or band.lowest <= ratio <= band.highest
 
 
-def _measure(bands: Sequence[Band], chunk_band: Band):
+def chunk_starts(size: int, chunk: int) -> list[int]:
+    """Where the chunks of a text begin; the last one ends with the text and may overlap the one before."""
+    starts = list(range(0, size - chunk + 1, chunk))
+    return starts + [size - chunk] * (size > chunk and size % chunk > 0)
+
+
+def _measure(bands: Sequence[Band], chunk_bands: Sequence[Band]):
     def measure(batches):
         compressor = zstandard.ZstdCompressor(level=LEVEL, write_checksum=False)
 
@@ -93,14 +99,15 @@ def _measure(bands: Sequence[Band], chunk_band: Band):
                 lines, kept, whole, low, high = [], [], [], [], []
                 for i in range(len(n_words)):
                     text = texts.data[texts.offsets[i]:texts.offsets[i + 1]].tobytes()
-                    chunks = [ratio(text[at:at + chunk_band.min_bytes])
-                              for at in range(0, len(text) - chunk_band.min_bytes + 1, chunk_band.min_bytes)]
+                    band = max((b for b in chunk_bands if b.min_bytes <= len(text)), key=lambda b: b.min_bytes, default=None)
+                    chunks = [ratio(text[at:at + band.min_bytes])
+                              for at in chunk_starts(len(text), band.min_bytes)] if band else []
                     lines.append(repeated_lines(text))
                     whole.append(ratio(text) if text else None)
                     low.append(min(chunks, default=None))
                     high.append(max(chunks, default=None))
                     kept.append(bool(not failed[i] and _within(whole[-1], len(text), bands)
-                                     and all(chunk_band.lowest <= r <= chunk_band.highest for r in chunks)))
+                                     and all(band.lowest <= r <= band.highest for r in chunks)))
                 parts.append(pa.RecordBatch.from_arrays([
                     batch.column(0).slice(texts.first, len(n_words)), pa.array(n_words), pa.array(chars),
                     pa.array(_sums(_SYMBOLS[texts.data], texts.offsets)), pa.array(lines, pa.int64()),
@@ -112,16 +119,16 @@ def _measure(bands: Sequence[Band], chunk_band: Band):
 
 
 def compression_rules(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                      bands: Sequence[Band] = DOCUMENT_BANDS, chunk_band: Band = CHUNK_BAND) -> DataFrame:
+                      bands: Sequence[Band] = DOCUMENT_BANDS, chunk_bands: Sequence[Band] = CHUNK_BANDS) -> DataFrame:
     """Counts, compression ratios and the verdict ``kept`` of every document.
 
     One row per input row with: n_words (runs without ASCII white space),
     word_chars (code points in words), n_symbols (of ``#*$%&|<>``), n_dup_lines
     (lines with a word that equal an earlier line), n_repeat_words, base_failed,
-    kept, the ratio of the whole text and the lowest and highest of its full
-    chunks.  Null and empty texts have no words, so they fail; ratios are null
+    kept, the ratio of the whole text and the lowest and highest of its
+    chunks, which cover all of it.  Null and empty texts have no words, so they fail; ratios are null
     where there is nothing to compress.  Texts shorter than the first band are
     judged by the counts alone.  Other columns are not read.
     """
     return (documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-            .mapInArrow(_measure(tuple(bands), chunk_band), SCHEMA).withColumnRenamed("id", id_column))
+            .mapInArrow(_measure(tuple(bands), tuple(chunk_bands)), SCHEMA).withColumnRenamed("id", id_column))
