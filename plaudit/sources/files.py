@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -41,3 +44,26 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a new file appear with all its text at once; False when ``path`` is taken.
+
+    The text goes to another name first and is renamed without overwriting, so
+    a writer that dies halfway leaves nothing under ``path``.
+    """
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    create_text(spark, draft, text)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source, target = hadoop.Path(draft), hadoop.Path(path)
+    context = hadoop.FileContext.getFileContext(source.toUri(), spark._jsparkSession.sessionState().newHadoopConf())
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        context.rename(source, target, no_options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+            raise
+        context.delete(source, False)
+        return False
+    return True

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.schemas import BANKS, REVIEWS
+from plaudit.session import fresh_dir
 
 BANK_TYPES = "bank_id INTEGER, bank_name VARCHAR(255), app_name VARCHAR(255)"
 REVIEW_TYPES = ("review_id BIGINT, bank_id INTEGER, review_text VARCHAR(32000), rating INTEGER, "
@@ -74,6 +75,22 @@ class JdbcWarehouse:
         by_name = {c.lower(): c for c in table.columns}
         return table.select(*[F.col(by_name[f.name]).cast(f.dataType).alias(f.name) for f in REVIEWS.fields])
 
+    def stage(self, table: str, rows: DataFrame) -> tuple[str, DataFrame]:
+        """Write rows to a folder of the shared folder; its path, and the rows read back."""
+        path = fresh_dir(self.spark, f"load-{table}")
+        schema = {"banks": BANKS, "reviews": REVIEWS}[table]
+        rows.select(*schema.fieldNames()).write.parquet(path)
+        return path, self.spark.read.schema(schema).parquet(path)
+
+    def publish(self, banks: str, reviews: str, replace: bool = False) -> None:
+        """Send staged banks, then reviews, to the database."""
+        self.append_banks(self.spark.read.schema(BANKS).parquet(banks))
+        rows = self.spark.read.schema(REVIEWS).parquet(reviews)
+        if replace:
+            self.replace_reviews(rows)
+        else:
+            self.append_reviews(rows)
+
     def append_banks(self, rows: DataFrame) -> None:
         self._write(rows.select(*BANKS.fieldNames()), self.banks_table, BANK_TYPES, "append")
 

@@ -1,12 +1,10 @@
 """The latest-state table: newest fetched version of each store review.
 
-A compacted base (a ``VersionedTable``) plus an append-only log of merged
-rows.  A merge appends the newest incoming row per review to the log, so
-its cost follows the incoming rows, not the table; readers take the newest
-row per review over base and log.  ``compact`` writes that result as a new
-base version with an empty log and switches readers to it atomically.
-Nothing is ever deleted.  Merging the same or older rows again leaves what
-readers see unchanged.
+A merge adds the newest incoming row per review as a batch of its own, so its
+cost follows the incoming rows, not the table; readers take the newest row per
+review over all batches.  ``compact`` puts one batch in the place of those it has
+read.  Rows merged meanwhile are in other batches and stay.  Merging the same or
+older rows again leaves what readers see unchanged.
 """
 
 from __future__ import annotations
@@ -15,33 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plaudit.operators import payloads as payload_ops
-from plaudit.sources import files
 from plaudit.sources.versioned import VersionedTable
 
 
 class LatestStateTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.schema = schema
-        self.base = VersionedTable(spark, path, schema)
-
-    def _log_path(self) -> str:
-        return f"{self.base.path}/{self.base.version()}-log"
+        self.columns = schema.fieldNames()
+        self.versions = VersionedTable(spark, path, schema)
 
     def merge(self, latest_rows: DataFrame) -> None:
-        """Upsert rows (already one per review, newest first) by review_uid."""
-        self.base.create()
-        payload_ops.latest_versions(latest_rows).select(*self.schema.fieldNames()) \
-            .write.mode("append").parquet(self._log_path())
+        """Upsert rows by review_uid."""
+        self.versions.create().append(payload_ops.latest_versions(latest_rows))
 
     def read(self) -> DataFrame:
-        self.base.create()
-        rows = self.base.read()
-        log = self._log_path()
-        if files.exists(self.spark, log):
-            rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(log))
-        return payload_ops.latest_versions(rows).select(*self.schema.fieldNames())
+        return payload_ops.latest_versions(self.versions.create().read()).select(*self.columns)
 
     def compact(self) -> None:
-        """Fold the log into a new base version."""
-        self.base.replace(self.read())
+        """Fold all batches into one."""
+        self.versions.replace(self.read())

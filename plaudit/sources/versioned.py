@@ -1,66 +1,37 @@
-"""A Parquet table whose readers switch between complete versions atomically.
-
-Layout: ``<path>/<version>/`` holds each version's files and
-``<path>/_commits/<number>`` names a version; readers see the one with the
-highest number.  Appends add files to the current version; a replace writes a
-whole new version and then creates the next commit file, which fails if another
-writer was first.  A failed replace leaves the previous version in place and
-readers never see a mix.  Old versions are kept; nothing is deleted.  All files
-are on the table's own file system, whichever Spark can reach.
-"""
+"""A single Parquet table with atomic appends and replacements."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from plaudit.sources import files
+from plaudit.sources.commits import CommittedTables
 
+ROWS = "rows"
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
 
-    def _commits(self) -> list[str]:
-        return [name for name in files.names(self.spark, f"{self.path}/_commits") if name.isdigit()]
+class VersionedTable:
+    """One table of a ``CommittedTables`` folder."""
 
-    def version(self) -> str | None:
-        commits = self._commits()
-        return files.read_text(self.spark, f"{self.path}/_commits/{commits[-1]}") if commits else None
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.tables = CommittedTables(spark, path, {ROWS: schema})
 
     def exists(self) -> bool:
-        return self.version() is not None
-
-    def _switch(self, version: str) -> None:
-        number = int((self._commits() or ["0"])[-1]) + 1
-        files.create_text(self.spark, f"{self.path}/_commits/{number:012d}", version)
-
-    def _write(self, rows: DataFrame, version: str, mode: str) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode(mode).parquet(f"{self.path}/{version}")
+        return self.tables.exists()
 
     def create(self) -> "VersionedTable":
         """Create an empty table when absent."""
-        if not self.exists():
-            self.replace(self.spark.createDataFrame([], self.schema))
+        self.tables.create()
         return self
 
     def read(self) -> DataFrame:
-        version = self.version()
-        if version is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version}")
+        return self.tables.read(ROWS)
 
     def append(self, rows: DataFrame) -> None:
-        self.create()
-        self._write(rows, self.version(), "append")
+        """Add rows; only their own files are written."""
+        self.tables.commit({ROWS: [self.tables.write(ROWS, rows)]})
 
-    def replace(self, rows: DataFrame, version: str | None = None) -> str:
-        """Write ``rows`` as a complete new version, then switch to it."""
-        version = version or f"v-{uuid.uuid4().hex}"
-        self._write(rows, version, "errorifexists")
-        self._switch(version)
-        return version
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of what the table holds now; later appends stay."""
+        before = self.tables.batches(ROWS)
+        self.tables.commit({ROWS: [self.tables.write(ROWS, rows)]}, {ROWS: before})

@@ -72,7 +72,7 @@ def start_scoring(stream: DataFrame, apps: DataFrame, resources: Resources, out_
                   checkpoint: str) -> StreamingQuery:
     """Score each micro-batch with the batch rules and append the rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(score_payloads(batch, apps, resources), batch_id, out_path)
+        write_batch_partition(score_payloads(batch, apps, resources), batch_id, out_path, checkpoint)
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
@@ -94,7 +94,7 @@ def _start_newest(stream: DataFrame, columns: list[str], out_path: str, checkpoi
     newest = newest_versions(stream, columns)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(transform(batch) if transform else batch, batch_id, out_path)
+        write_batch_partition(transform(batch) if transform else batch, batch_id, out_path, checkpoint)
     return (newest.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -185,7 +185,7 @@ def start_daily_volume(stream: DataFrame, apps: DataFrame, out_path: str, checkp
     keyed = fresh.select("bank", F.to_date("at").alias("review_day"), "review_uid")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch.distinct(), batch_id, out_path)
+        write_batch_partition(batch.distinct(), batch_id, out_path, checkpoint)
     return keyed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
