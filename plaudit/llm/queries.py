@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.llm import (compression_rules, decontamination, html_extraction, jaccard_join, language_mixture,
-                         quality_classifier, secret_scan, source_mixing, toxicity_chain)
+                         line_dedup, quality_classifier, secret_scan, source_mixing, toxicity_chain)
 from plaudit.llm.sampling import held_out
+from plaudit.session import fresh_dir
 from plaudit.sources.tables import read_table
 
 
@@ -67,3 +68,12 @@ def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
     """Extract the main text of every web page."""
     pages = html_extraction.extract_main_text(read_table(spark, root, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Drop the lines that a document shares with one of a smaller id, and report what is left."""
+    documents = read_table(spark, root, "documents")
+    index = line_dedup.LineIndex(spark, fresh_dir(spark, "line-index"))
+    index.add(documents)
+    return (index.deduplicated(documents)
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))
