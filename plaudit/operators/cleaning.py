@@ -30,18 +30,23 @@ def require_columns(df: DataFrame, names: list[str]) -> DataFrame:
     return df
 
 
-def normalize_column_names(df: DataFrame) -> DataFrame:
+def tidy_names(headers: list[str]) -> list[str]:
     """Delete header characters outside [a-zA-Z0-9_], then lower-case.
 
     'Unnamed: 0' becomes 'unnamed0' and 'Compound_Score' 'compound_score'.
     Two headers that normalise to the same name are an error.
     """
     allowed = set(string.ascii_letters + string.digits + "_")
-    names = ["".join(filter(allowed.__contains__, header)).lower() for header in df.columns]
+    names = ["".join(filter(allowed.__contains__, header)).lower() for header in headers]
     clashes = sorted({n for n in names if names.count(n) > 1})
     if clashes:
         raise ValueError(f"headers normalise to the same name: {', '.join(clashes)}")
-    return df.toDF(*names)
+    return names
+
+
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Rename all columns as ``tidy_names`` does."""
+    return df.toDF(*tidy_names(df.columns))
 
 
 def project_columns(df: DataFrame, renames: dict[str, str] | None = None,
@@ -120,3 +125,31 @@ def preprocess(raw: DataFrame, partitions: int | None = None) -> DataFrame:
         complete = complete.repartition(partitions, "export_seq")
     return complete.select("export_seq", "bank", "source", "date", "rating",
                            clean_text(F.col("review")).alias("review"))
+
+
+def newest_store_reviews(raw: DataFrame) -> DataFrame:
+    """One row per store review: its newest fetched version (rows of the raw payload stage)."""
+    others = [c for c in raw.columns if c not in ("review_uid", "fetched_at")]
+    newest = F.max(F.struct("fetched_at", *others)).alias("_n")
+    return raw.groupBy("review_uid").agg(newest).select("review_uid", *[f"_n.{c}" for c in others])
+
+
+def latest_of_equal_reviews(reviews: DataFrame) -> DataFrame:
+    """Of store reviews equal in raw text, bank and rating, the latest, then that with the smallest id.
+
+    Nulls are equal; a review without a date gives way to any other.  Both steps
+    aggregate before they shuffle, so a very common text costs a row per task.
+    """
+    key = ["review", "bank", "rating"]
+    others = [c for c in reviews.columns if c not in (*key, "date", "review_uid")]
+    first = reviews.groupBy(*key, "date").agg(F.min(F.struct("review_uid", *others)).alias("_r"))
+    return first.groupBy(*key).agg(F.max(F.struct("date", "_r")).alias("_w")).select(
+        *key, "_w.date", "_w._r.review_uid", *[f"_w._r.{c}" for c in others])
+
+
+def preprocess_store_reviews(raw: DataFrame, partitions: int) -> DataFrame:
+    """The clean stage of landed store reviews: review_uid, bank, source, date, rating, review (cleaned)."""
+    require_columns(raw, ["review_uid", "fetched_at", *RAW_COLUMNS])
+    kept = latest_of_equal_reviews(newest_store_reviews(raw))
+    complete = drop_incomplete(kept, ["review", "rating", "date"]).repartition(partitions, "review_uid")
+    return complete.select("review_uid", "bank", "source", "date", "rating", clean_text(F.col("review")).alias("review"))

@@ -161,10 +161,10 @@ def resolve_review_bank_ids(spark: SparkSession, root: str) -> DataFrame:
 # regular expressions are RE2, which has the same Unicode classes.
 _W = r"\pL\pN_"
 _S = r"\t-\r\x1c-\x1f\x{85}\pZ"
-_RATING_SQL = (rf"CASE WHEN regexp_matches(regexp_replace(rating, '^[{_S}]+|[{_S}]+$', '', 'g'), "
+RATING_SQL = (rf"CASE WHEN regexp_matches(regexp_replace(rating, '^[{_S}]+|[{_S}]+$', '', 'g'), "
                r"'^[+-]?[0-9]+(\.0*)?$') THEN TRY_CAST(regexp_extract(regexp_replace(rating, "
                rf"'^[{_S}]+|[{_S}]+$', '', 'g'), '^([+-]?[0-9]+)', 1) AS INTEGER) END")
-_DATE_SQL = (r"CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:"
+DATE_SQL = (r"CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:"
              r"[0-9]{2}(\.[0-9]{1,6})?)?$') THEN TRY_CAST(replace(date, 'T', ' ') AS TIMESTAMP) END")
 
 
@@ -177,26 +177,26 @@ def clean_sql(column: str) -> str:
 
 _CLEAN_SQL = clean_sql("review")
 
-COERCE_REVIEW_TYPES_SQL = f"SELECT export_seq, {_RATING_SQL} AS rating, {_DATE_SQL} AS date FROM review_exports"
+COERCE_REVIEW_TYPES_SQL = f"SELECT export_seq, {RATING_SQL} AS rating, {DATE_SQL} AS date FROM review_exports"
 
 CLEAN_REVIEW_TEXT_SQL = f"SELECT export_seq, {_CLEAN_SQL} AS review_clean FROM review_exports"
 
 DEDUP_REVIEW_EXPORTS_SQL = f"""
 SELECT export_seq, review, rating, date, bank, source FROM (
-  SELECT *, row_number() OVER (PARTITION BY review, bank, {_RATING_SQL} ORDER BY export_seq) AS rn
+  SELECT *, row_number() OVER (PARTITION BY review, bank, {RATING_SQL} ORDER BY export_seq) AS rn
   FROM review_exports) WHERE rn = 1
 """
 
 DUPLICATE_REVIEW_GROUPS_SQL = f"""
 SELECT review, bank, rating, n_rows, kept_export_seq, n_rows - 1 AS dropped FROM (
-  SELECT review, bank, {_RATING_SQL} AS rating, count(*) AS n_rows, min(export_seq) AS kept_export_seq
+  SELECT review, bank, {RATING_SQL} AS rating, count(*) AS n_rows, min(export_seq) AS kept_export_seq
   FROM review_exports GROUP BY ALL) WHERE n_rows >= 2
 """
 
 PREPROCESS_REVIEW_EXPORTS_SQL = f"""
-SELECT export_seq, bank, source, {_DATE_SQL} AS date, {_RATING_SQL} AS rating, {_CLEAN_SQL} AS review
+SELECT export_seq, bank, source, {DATE_SQL} AS date, {RATING_SQL} AS rating, {_CLEAN_SQL} AS review
 FROM ({DEDUP_REVIEW_EXPORTS_SQL})
-WHERE review IS NOT NULL AND {_RATING_SQL} IS NOT NULL AND {_DATE_SQL} IS NOT NULL
+WHERE review IS NOT NULL AND {RATING_SQL} IS NOT NULL AND {DATE_SQL} IS NOT NULL
 """
 
 MISSING_DATA_KPI_SQL = f"""

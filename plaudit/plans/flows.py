@@ -22,29 +22,22 @@ from plaudit.session import checkpointed, shared_dir, text_partitions
 from plaudit.sources.tables import Tables
 
 EXPORT_ID = "export_seq"
+STORE_ID = "review_uid"
 FACT_ID = "review_id"
 
 
 class ExportFlow:
-    """Raw export rows -> clean -> scored -> topic tokens -> TF-IDF."""
+    """Raw export rows -> clean -> scored -> topic tokens -> TF-IDF.
 
-    def __init__(self, tables: Tables):
+    With ``scored`` the flow starts from rows of a scored stage, known by ``id_col``.
+    """
+
+    def __init__(self, tables: Tables, id_col: str = EXPORT_ID, scored: DataFrame | None = None):
         self.tables = tables
         self.resources = tables.resources()
-
-    def materialize(self, stage: str, path: str) -> DataFrame:
-        """Write a stage to ``path`` and let later stages read it from there.
-
-        Cuts the lineage (a lost executor recomputes from the written table,
-        not from the raw exports) and keeps the stage for other tools.  Must
-        be called before later stages are first used.
-        """
-        getattr(self, stage).write.mode("errorifexists").parquet(path)
-        table = self.tables.spark.read.parquet(path)
-        if EXPORT_ID in table.columns:
-            table = checkpointed(table.repartition(text_partitions(self.tables.spark), EXPORT_ID))
-        self.__dict__[stage] = table
-        return table
+        self.id_col = id_col
+        if scored is not None:
+            self.clean = self.scored = checkpointed(scored.repartition(text_partitions(tables.spark), id_col))
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -66,7 +59,7 @@ class ExportFlow:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return sentiment.score_sentiment(self.nonempty, self.resources, EXPORT_ID, "review")
+        return sentiment.score_sentiment(self.nonempty, self.resources, self.id_col, "review")
 
     @cached_property
     def tokens(self) -> DataFrame:
@@ -75,7 +68,7 @@ class ExportFlow:
         Checkpointed: term counts, the review total, vectors and TF-IDF all
         read it, in several branches and jobs.
         """
-        return checkpointed(topics.topic_tokens(self.nonempty, EXPORT_ID, "review", self.resources))
+        return checkpointed(topics.topic_tokens(self.nonempty, self.id_col, "review", self.resources))
 
     @cached_property
     def tokenized(self) -> DataFrame:
@@ -83,16 +76,16 @@ class ExportFlow:
 
     @cached_property
     def ngram_counts(self) -> DataFrame:
-        return topics.ngram_counts(self.tokens, EXPORT_ID)
+        return topics.ngram_counts(self.tokens, self.id_col)
 
     @cached_property
     def vocabulary(self) -> DataFrame:
         """Checkpointed: it is joined, counted and read as model parameters."""
-        return checkpointed(topics.vocabulary(self.ngram_counts, topics.review_total(self.tokens), EXPORT_ID))
+        return checkpointed(topics.vocabulary(self.ngram_counts, topics.review_total(self.tokens), self.id_col))
 
     @cached_property
     def tfidf(self) -> DataFrame:
-        return topics.tfidf(self.ngram_counts, self.vocabulary, EXPORT_ID)
+        return topics.tfidf(self.ngram_counts, self.vocabulary, self.id_col)
 
     @cached_property
     def banks(self) -> DataFrame:

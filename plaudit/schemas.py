@@ -24,6 +24,19 @@ RAW_STAGE = _s(("review_uid", StringType()), ("app_id", StringType()), ("review"
                ("rating", IntegerType()), ("date", TimestampNTZType()), ("bank", StringType()),
                ("source", StringType()), ("fetched_at", TimestampNTZType()))
 
+# Rows of the clean, scored and analyzed stages, known by one of two ids: that of the store, or the export's row number.
+STAGE_ID = _s(("review_uid", StringType()), ("export_seq", LongType()))
+
+CLEAN_STAGE = _s(("bank", StringType()), ("source", StringType()), ("date", TimestampNTZType()),
+                 ("rating", IntegerType()), ("review", StringType()))
+
+SCORED_STAGE = StructType(CLEAN_STAGE.fields + _s(
+    ("sentiment_label", StringType()), ("compound_score", DoubleType()), ("positive_score", DoubleType()),
+    ("negative_score", DoubleType()), ("neutral_score", DoubleType()), ("sentiment_numeric", IntegerType())).fields)
+
+ANALYZED_STAGE = StructType(SCORED_STAGE.fields + _s(
+    ("topic_cluster", LongType()), ("topic_label", StringType())).fields)
+
 BANKS = _s(("bank_id", IntegerType()), ("bank_name", StringType()), ("app_name", StringType()))
 
 REVIEWS = _s(("review_id", LongType()), ("bank_id", IntegerType()), ("review_text", StringType()),
@@ -31,6 +44,8 @@ REVIEWS = _s(("review_id", LongType()), ("bank_id", IntegerType()), ("review_tex
              ("sentiment_label", StringType()), ("sentiment_score", DecimalType(5, 4)),
              ("topic_cluster", LongType()), ("topic_label", StringType()), ("source", StringType()))
 
+QUARANTINED = StructType(REVIEWS.fields + [StructField("broken_rules", ArrayType(StringType()), True)])
+
 MANIFEST = StructType([
     StructField("parameters", _s(("K_clusters", IntegerType()), ("TFIDF_max_df", DoubleType()),
                                  ("TFIDF_min_df", IntegerType()), ("TFIDF_ngram_range", StringType()))),

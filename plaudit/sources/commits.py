@@ -49,23 +49,26 @@ class CommittedTables:
             files.publish_text(self.spark, f"{self.path}/_commits/{1:012d}", "{}")
         return self
 
-    def read(self, table: str, batches: list[str] | None = None) -> DataFrame:
-        """The rows of a table as of now, or those of the given batches."""
+    def read(self, table: str, batches: list[str] | None = None, extra: StructType = StructType()) -> DataFrame:
+        """The rows of a table as of now, or those of the given batches, with columns beyond the schema."""
         if batches is None:
             number, state = self._latest()
             if not number:
                 raise FileNotFoundError(f"no tables at {self.path}")
             batches = state.get(table, [])
-        schema = self.schemas[table]
+        schema = StructType(self.schemas[table].fields + extra.fields)
         if not batches:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(
             *[batch if "/" in batch else f"{self.path}/{table}/{batch}" for batch in batches])
 
-    def write(self, table: str, rows: DataFrame) -> str:
-        """Write rows as a new batch, which no reader sees before a commit names it."""
+    def write(self, table: str, rows: DataFrame, extra: list[str] | None = None) -> str:
+        """Write rows as a new batch, which no reader sees before a commit names it.
+
+        ``extra`` names columns to keep in the batch's files beyond the table's own.
+        """
         batch = f"batch-{uuid.uuid4().hex}"
-        rows.select(*self.schemas[table].fieldNames()).write.mode("errorifexists").parquet(f"{self.path}/{table}/{batch}")
+        rows.select(*self.schemas[table].fieldNames(), *extra or []).write.mode("errorifexists").parquet(f"{self.path}/{table}/{batch}")
         return batch
 
     def commit(self, added: dict[str, list[str]], dropped: dict[str, list[str]] | None = None) -> None:

@@ -36,6 +36,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The text up to the first line end; empty for an empty file."""
+    files, located = _located(spark, path)
+    java = spark._jvm.java.io
+    reader = java.BufferedReader(java.InputStreamReader(files.open(located), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new file; an error when it exists."""
     files, located = _located(spark, path)

@@ -75,12 +75,12 @@ class JdbcWarehouse:
         by_name = {c.lower(): c for c in table.columns}
         return table.select(*[F.col(by_name[f.name]).cast(f.dataType).alias(f.name) for f in REVIEWS.fields])
 
-    def stage(self, table: str, rows: DataFrame) -> tuple[str, DataFrame]:
+    def stage(self, table: str, rows: DataFrame, extra: list[str] | None = None) -> tuple[str, DataFrame]:
         """Write rows to a folder of the shared folder; its path, and the rows read back."""
         path = fresh_dir(self.spark, f"load-{table}")
         schema = {"banks": BANKS, "reviews": REVIEWS}[table]
-        rows.select(*schema.fieldNames()).write.parquet(path)
-        return path, self.spark.read.schema(schema).parquet(path)
+        rows.select(*schema.fieldNames(), *extra or []).write.parquet(path)
+        return path, self.spark.read.parquet(path)
 
     def publish(self, banks: str, reviews: str, replace: bool = False) -> None:
         """Send staged banks, then reviews, to the database."""

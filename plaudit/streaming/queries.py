@@ -7,6 +7,8 @@ Results are read with the matching ``read_*`` function.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,10 +18,10 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 from plaudit.functions.numeric import half_up_mean
 from plaudit.functions.text import clean_text
 from plaudit.operators import payloads as payload_ops
-from plaudit.operators import sentiment
+from plaudit.operators import sentiment, topics
 from plaudit.operators.banks import tag_bank
 from plaudit.operators.resources import Resources
-from plaudit.session import text_partitions
+from plaudit.session import checkpointed, text_partitions
 from plaudit.streaming.io import read_batches, write_batch_partition
 from plaudit.streaming.newest import newest_versions
 
@@ -192,3 +194,34 @@ def start_daily_volume(stream: DataFrame, apps: DataFrame, out_path: str, checkp
 def read_daily_volume(spark: SparkSession, out_path: str) -> DataFrame:
     return read_batches(spark, out_path, DAY_REVIEW).groupBy("bank", "review_day") \
         .agg(F.count_distinct("review_uid").alias("n_reviews"))
+
+
+# --- topics ----------------------------------------------------------------
+
+TOPIC_SCHEMA = StructType([
+    StructField("review_uid", StringType(), True), StructField("fetched_at", TimestampNTZType(), True),
+    StructField("bank", StringType(), True), StructField("topic_cluster", LongType(), True),
+    StructField("distance", DoubleType(), True)])
+
+
+def start_topics(stream: DataFrame, apps: DataFrame, resources: Resources, nearest: Callable[[DataFrame, str], DataFrame],
+                 out_path: str, checkpoint: str) -> StreamingQuery:
+    """Give every version of a review its topic as it arrives.
+
+    ``nearest`` finds the topics of a batch of (id, tokens); the model behind it stays
+    as it is while the stream runs.  Versions without a topic token are dropped.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        version = F.struct("review_uid", "fetched_at").alias("version")
+        # Copies of a version are equal, so one row of each is enough.
+        rows = checkpointed(tag_bank(batch, apps).select(version, "bank", clean_text(F.col("content")).alias("review"))
+                            .repartition(text_partitions(batch.sparkSession), "version").dropDuplicates(["version"]))
+        tokens = checkpointed(topics.topic_tokens(rows, "version", "review", resources))
+        found = nearest(tokens, "version").join(rows.select("version", "bank"), "version")
+        write_batch_partition(found.select("version.*", "bank", "topic_cluster", "distance"), batch_id, out_path, checkpoint)
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def read_topics(spark: SparkSession, out_path: str) -> DataFrame:
+    """One row per version, also after redelivery in another batch."""
+    return read_batches(spark, out_path, TOPIC_SCHEMA).dropDuplicates(["review_uid", "fetched_at"])

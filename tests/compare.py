@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["store_payloads", "review_exports", "review_facts", "bank_apps", "warehouse_banks",
-          "sentiment_lexicon", "sentiment_modifiers", "stop_words", "lemma_forms"]
+          "sentiment_lexicon", "sentiment_modifiers", "stop_words", "lemma_forms", "keyed_exports"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
