@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from plaudit.llm import text_arrays
 from plaudit.llm.components import connected_components
 from plaudit.llm.staging import written
+from plaudit.session import text_partitions
 
 COMMON_BUCKETS = 1 << 22
 # Parities of 256 buckets travel with each document through its regions, as columns of 64 bits.
@@ -162,8 +163,8 @@ def _sketches_match(other: str, percent: int) -> Column:
 class _Space:
     """Nodes (distinct sets) and the means to measure pairs of them."""
 
-    def __init__(self, texts: DataFrame, nodes: DataFrame, width: int, percent: int):
-        self.texts, self.nodes, self.width, self.percent = texts, nodes, width, percent
+    def __init__(self, texts: DataFrame, nodes: DataFrame, pivots: DataFrame, width: int, percent: int):
+        self.texts, self.nodes, self.pivots, self.width, self.percent = texts, nodes, pivots, width, percent
         self.sets = None
 
     def _read_sets(self, wanted: DataFrame) -> DataFrame:
@@ -195,19 +196,26 @@ class _Space:
                        .filter(100 * shared >= self.percent * union).select("a", "b"), "links")
 
 
-def _region_members(nodes: DataFrame) -> DataFrame:
-    """Region, node, size, sketch and head of regions with at least two nodes; the head is their first pivot."""
-    members = nodes.select(F.explode("pivots").alias("region"), "node", "size", *SKETCH)
-    heads = (members.groupBy("region")
-             .agg(F.count("*").alias("n"),
-                  F.min(F.struct(F.xxhash64("node").alias("rank"), "node", "size", *SKETCH)).alias("head"))
-             .filter("n > 1").select("region", "head"))
-    return members.join(heads, "region")
+def _region_members(pivots: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Region, node, size, sketch and head of regions with at least two nodes; the head is their first pivot.
+
+    Nearly all regions have a single node.  They go while a row is no more than its
+    region and its node; sizes and sketches join what is left.
+    """
+    placed = pivots.select(F.explode("pivots").alias("region"), "node").repartition(
+        text_partitions(nodes.sparkSession), "region")
+    heads = (placed.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high"),
+                                          F.min(F.struct(F.xxhash64("node").alias("rank"), "node")).alias("head"))
+             .filter("low < high").select("region", F.col("head.node").alias("head")))
+    shared = written(placed.join(heads, "region"), "shared-regions")
+    described = nodes.select("node", "size", *SKETCH)
+    heads = nodes.select(F.col("node").alias("head"), F.struct("node", "size", *SKETCH).alias("described"))
+    return (shared.join(described, "node").join(heads, "head").drop("head").withColumnRenamed("described", "head"))
 
 
 def _join_regions(space: _Space) -> DataFrame:
     """(node, component) of all nodes that have a link."""
-    members = written(_region_members(space.nodes), "regions")
+    members = written(_region_members(space.pivots, space.nodes), "regions")
     heads = (members.filter(F.expr("node != head.node") & _sketches_match("head", space.percent))
              .select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct())
     links = space.links(space.near(heads).groupBy("a").agg(F.min_by("b", F.xxhash64("b")).alias("b")))
@@ -257,10 +265,9 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     prints = ["size", "print_a", "print_b"]
     filled = described.filter("size > 0")
     kept = filled.groupBy(*prints).agg(F.min("id").alias("node"))
-    nodes = written(filled.join(kept.withColumnRenamed("node", "id"), [*prints, "id"], "left_semi")
-                    .select(F.col("id").alias("node"), "size", "parity", "pivots", *SKETCH)
-                    .dropDuplicates(["node", "size"]), "nodes")
-    components = _join_regions(_Space(texts, nodes, width, percent))
+    first = filled.join(kept.withColumnRenamed("node", "id"), [*prints, "id"], "left_semi").withColumnRenamed("id", "node")
+    nodes = written(first.select("node", "size", "parity", *SKETCH).dropDuplicates(["node", "size"]), "nodes")
+    components = _join_regions(_Space(texts, nodes, first.select("node", "pivots"), width, percent))
     classed = kept.join(components, "node", "left").select(
         *prints, F.coalesce("component", "node").alias("component_id"))
     return (described.select("id", *prints).join(classed, prints, "left")
