@@ -27,11 +27,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the smallest id, and one row where ids are equal or null."""
-    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
-    groups = written(jaccard_join.similar_documents(rows, id_column="row").join(rows.select("row", "doc_id"), "row"), "groups")
-    kept = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("kept"))
-    others = written(groups.select("row").join(kept.select("kept.row"), "row", "left_anti"), "duplicates")
-    return rows.join(others, "row", "left_anti").select(*docs.columns)
+    # Rows with the same key are equal in every column.
+    keyed = docs.withColumn("key", F.xxhash64(*docs.columns))
+    keys = keyed.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    groups = written(jaccard_join.similar_documents(keyed, id_column="key").distinct().join(keys, "key"), "groups")
+    kept = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("kept")).select("kept.key")
+    # Texts move for equal rows only, of which one is chosen; all others stay where they are or go.
+    repeated = written(groups.filter("n > 1").select("key").join(kept, "key", "left_semi"), "repeated")
+    others = written(groups.select("key").join(kept, "key", "left_anti").union(repeated), "duplicates")
+    single = keyed.join(others, "key", "left_anti")
+    return single.union(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
