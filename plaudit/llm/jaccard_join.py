@@ -67,7 +67,7 @@ def _home_and_boundary(hashes: np.ndarray, percent: int, common: np.ndarray) ->
 def _first_pivots(width: int, percent: int):
     def pivots(batches):
         common = np.zeros(COMMON_BUCKETS, dtype=bool)
-        for batch in batches:
+        for batch in text_arrays.portions(batches):
             found = [_home_and_boundary(hashes, percent, common) for _, hashes in shingle_sets(batch, width)]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["pivot"])
     return pivots
@@ -78,9 +78,9 @@ def common_shingles(texts: DataFrame, width: int, percent: int) -> np.ndarray:
 
     The table has ``COMMON_BUCKETS`` entries at any input size.
     """
-    counts = (texts.mapInArrow(_first_pivots(width, percent), "pivot long").groupBy("pivot").count()
-              .filter(F.col("count") > COMMON_DOCUMENTS)
-              .select(F.pmod("pivot", F.lit(COMMON_BUCKETS)).alias("bucket")).distinct().toPandas())
+    counts = written(texts.mapInArrow(_first_pivots(width, percent), "pivot long").groupBy("pivot").count()
+                     .filter(F.col("count") > COMMON_DOCUMENTS)
+                     .select(F.pmod("pivot", F.lit(COMMON_BUCKETS)).alias("bucket")).distinct(), "common").toPandas()
     common = np.zeros(COMMON_BUCKETS, dtype=bool)
     common[counts["bucket"]] = True
     return common
@@ -103,7 +103,7 @@ def parities(hashes: np.ndarray) -> np.ndarray:
 
 def _describe(width: int, percent: int, common: np.ndarray):
     def describe(batches):
-        for batch in batches:
+        for batch in text_arrays.portions(batches):
             rows, sizes, prints, sketches, pivots = [], [], [], [], []
             for row, hashes in shingle_sets(batch, width):
                 size = len(hashes)
@@ -127,7 +127,7 @@ def _describe(width: int, percent: int, common: np.ndarray):
 
 def _sets(width: int):
     def sets(batches):
-        for batch in batches:
+        for batch in text_arrays.portions(batches):
             found = list(shingle_sets(batch, width))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array([row for row, _ in found])),
                                               _lists([hashes for _, hashes in found])], names=["node", "shingles"])

@@ -1,7 +1,7 @@
 """Words and word hashes of many texts at once, on numpy arrays.
 
 An Arrow batch of texts is handled as one run of UTF-8 bytes with the offsets
-of its texts, in slices of about a megabyte, so that memory stays bounded and
+of its texts, in slices of about 256 KB, so that memory stays bounded and
 no Python string is made for a word.  Words are runs of bytes other than the
 six ASCII white space characters (space, tab, line feed, vertical tab, form
 feed, carriage return).  Null texts count as empty.
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -45,7 +45,9 @@ def slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Itera
         column = column.combine_chunks()
     if not len(column):
         return
-    column = pc.fill_null(column.cast(pa.large_binary()), b"")
+    column = column.cast(pa.large_binary())
+    if column.null_count:
+        column = pc.fill_null(column, b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
@@ -56,6 +58,13 @@ def slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Itera
         first = last
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is made from them stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def word_bounds(texts: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and per text the number of its first word.
 
@@ -86,7 +95,7 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 def _powers_to(base: int, count: int) -> np.ndarray:
-    return _powers(base, 1 << max(21, int(count).bit_length()))[:count]
+    return _powers(base, 1 << max(19, int(count).bit_length()))[:count]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
