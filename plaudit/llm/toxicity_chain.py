@@ -122,6 +122,13 @@ def fit_chain(texts: list[text_arrays.TextSlice], labels: np.ndarray, categories
     earlier, models = np.zeros((len(labels), 0)), []
     for column in range(len(categories)):
         known = labels[:, column]
+        if len(known) < folds or known.min() == known.max():
+            # Nothing to tell apart: every text gets the share of the label, 0 without any labels.
+            weights = np.zeros(column + 1, dtype=np.float32)
+            weights[-1] = _logit(known.mean() if len(known) else 0.0)
+            models.append(CategoryModel(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float32), weights))
+            earlier = np.column_stack([earlier, np.full(len(known), known.mean() if len(known) else 0.0)])
+            continue
         positive = np.bincount(buckets[known[text] == 1], minlength=MARK_BUCKETS)
         negative = np.bincount(buckets[known[text] == 0], minlength=MARK_BUCKETS)
         share = [(positive + 0.5) / (known.sum() + 1), (negative + 0.5) / ((1 - known).sum() + 1)]
@@ -145,6 +152,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, categories: list[str],
     """Fit the chain on at most ``rows`` labelled documents, none from the held-out third.
 
     ``labels`` has a 0/1 column per category; rows with a null among them are left out.
+    A category with hardly any labels, or one value only, gets the label's share for all texts.
     """
     sample = labelled_sample(documents, labels, categories, rows, id_column, text_column).toArrow().sort_by("id")
     known = np.column_stack([sample[c].to_numpy() for c in categories]).astype(np.float32)
