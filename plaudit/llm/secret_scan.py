@@ -14,6 +14,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left
 from functools import lru_cache
 
 import pandas as pd
@@ -40,6 +41,7 @@ REACH = 64
 # What may stand between the lines of a wrapped key, also in a quoted string.
 LINE_BREAK = re.compile(r"[\x20\t]*(?:\r?\n|\\r?(?=n))[\x20\t]*")
 LAST_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}(?![^\s\"'\\])")
+END_MARK = re.compile(r"\s*-----END")
 ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", string.digits + string.ascii_lowercase,
              string.digits + string.ascii_uppercase, string.digits + string.ascii_letters + "+/")
 SURROUNDINGS = 512
@@ -93,12 +95,24 @@ def _wrapped_end(text: str, first: re.Match) -> int:
             end, lines = line.end(), lines + 1
             continue
         last = LAST_LINE.match(text, gap.end())
-        if last and len(last[0]) < width and (lines > 1 or last[0].endswith("=") or text[last.end():].lstrip()[:8] == "-----END"):
+        if last and len(last[0]) < width and (lines > 1 or last[0].endswith("=") or END_MARK.match(text, last.end())):
             end = last.end()
         break
     return end
 
 
+def _merged(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover, in order."""
+    starts, ends = [], []
+    for start, end in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def scan(text: str | None) -> list[tuple[str, int, int, str, float]]:
     """(kind, start, end, text, novelty) of each find, in code points, by start and kind."""
     if not text:
@@ -110,8 +124,9 @@ def scan(text: str | None) -> list[tuple[str, int, int, str, float]]:
     found = [(kind, m.start(), m.end(), m[0], novelty(m[value], _around(text, m.start(), m.end())))
              for kind, m, value in matches]
     if any(stem in lowered for stem in SENSITIVE_STEMS):
-        taken = sorted((m.start(), m.end()) for _, m, _ in matches)
-        ends, at = {end for _, end in taken}, 0
+        starts, stops = _merged([(m.start(), m.end()) for _, m, _ in matches])
+        # Wrapped lines are judged together once, from the first of them.
+        ends, at, judged = {m.end() for _, m, _ in matches}, 0, 0
         for m in CANDIDATE.finditer(text):
             if m.start() < at or not MIXED.match(m[0]):
                 continue
@@ -120,8 +135,14 @@ def scan(text: str | None) -> list[tuple[str, int, int, str, float]]:
             follows = gap and m.start() - len(gap[0]) in ends
             if not follows and not SENSITIVE.search(text, max(0, m.start() - REACH), m.start()):
                 continue
-            for end in sorted({_wrapped_end(text, m), m.end()}, reverse=True):
-                if any(start < end and m.start() < stop for start, stop in taken):
+            following = bisect_left(starts, m.end())
+            if following and stops[following - 1] > m.start():
+                continue
+            free = starts[following] if following < len(starts) else len(text)
+            wrapped = _wrapped_end(text, m) if m.start() >= judged else m.end()
+            judged = max(judged, wrapped)
+            for end in sorted({wrapped, m.end()}, reverse=True):
+                if end > free:
                     continue
                 share = novelty(text[m.start():end], _around(text, m.start(), end))
                 if share >= NOVELTY:
