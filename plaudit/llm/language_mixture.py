@@ -156,15 +156,20 @@ def _predict(model: LanguageModel):
                     logs = np.stack([np.add.reduceat(of_language[buckets], starts)
                                      for of_language in model.log_likelihood], axis=1)
                     likelihood = np.exp(logs - logs.max(axis=1, keepdims=True))
+                    totals = _per_text(logs[:, :-1], first_phrase)
                 else:
                     likelihood = np.zeros((0, len(model.languages) + 1), dtype=np.float32)
+                    totals = np.zeros((len(first_phrase) - 1, len(model.languages)))
                 shares = proportions(likelihood, first_phrase)[:, :-1]
+                # Where no phrase looks like a known language, the likeliest of them is the nearest.
+                nearest = np.where(shares.max(axis=1, initial=0) > 0, shares.argmax(axis=1), totals.argmax(axis=1)
+                                   ) if shares.shape[1] else np.zeros(len(shares), dtype=int)
                 ascii_letters = np.diff(np.concatenate([[0], np.cumsum(
                     (_LETTERS[texts.data] > 0) & (texts.data < 128))])[texts.offsets])
                 for i, share in enumerate(shares):
                     text = texts.data[texts.offsets[i]:texts.offsets[i + 1]]
                     known = len(share) and (ascii_letters[i] or has_letter(text.tobytes()))
-                    names.append(model.languages[int(share.argmax())] if known else UNDETERMINED)
+                    names.append(model.languages[int(nearest[i])] if known else UNDETERMINED)
                     scores.append(min(1.0, float(share.max())) if known else 0.0)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names), pa.array(scores, pa.float64())],
                                              names=["id", "lang_pred", "score"])
