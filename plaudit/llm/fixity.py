@@ -23,15 +23,18 @@ def warc_records(pages: DataFrame, id_column: str = "page_id", url_column: str =
     """(archive, id, url, record): each page as a WARC resource record.
 
     An archive file holds the pages of ``ARCHIVE_IDS`` consecutive ids.  A null
-    page or address is written as an empty one.
+    page or address is written as an empty one.  Pages without an id have an archive
+    for each content, with a negative number.
     """
     body = F.coalesce(F.col(body_column), F.lit(""))
     url = F.coalesce(F.col(url_column), F.lit(""))
     number = F.col(id_column).cast("long")
-    record = F.concat(F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), number.cast("string"),
+    record = F.concat(F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"),
+                      F.coalesce(number.cast("string"), F.lit("")),
                       F.lit(">\r\nWARC-Target-URI: "), url, F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
                       F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body, F.lit("\r\n\r\n"))
-    return pages.select(F.floor(number / ARCHIVE_IDS).alias("archive"), number.alias("id"), url.alias("url"),
+    without_id = -1 - F.shiftrightunsigned(F.xxhash64(url, body), 1)
+    return pages.select(F.coalesce(F.floor(number / ARCHIVE_IDS), without_id).alias("archive"), number.alias("id"), url.alias("url"),
                         record.alias("record"))
 
 
@@ -51,6 +54,22 @@ def _ranges(nodes: DataFrame, size: int | None) -> DataFrame:
             .select("archive", F.col("range").alias("offset"), F.sha2(F.to_json("nodes"), 256).alias("digest")))
 
 
+def _surplus(records: DataFrame, others: DataFrame, touched: DataFrame) -> DataFrame:
+    """The records that one side has more often than the other, one row for each that is too many.
+
+    Equal records stand in a row within their archive, so their places follow from the first one.
+    """
+    key = ["archive", "digest"]
+    here = (records.join(touched, key, "left_semi").groupBy(*key)
+            .agg(*(F.min(c).alias(c) for c in ("id", "url", "length", "offset")), F.count("*").alias("n")))
+    there = others.join(touched, key, "left_semi").groupBy(*key).agg(F.count("*").alias("held"))
+    numbered = Window.partitionBy("archive", "id").orderBy("offset")
+    return (here.join(there, key, "left").withColumn("held", F.coalesce("held", F.lit(0))).filter("n > held")
+            .withColumn("copy", F.explode(F.expr("sequence(held, n - 1)")))
+            .withColumn("offset", F.col("offset") + F.col("copy") * F.col("length"))
+            .withColumn("turn", F.row_number().over(numbered)))
+
+
 class HashTree:
     """All levels of one replica, from the roots down to the records."""
 
@@ -81,19 +100,20 @@ def damaged_records(kept: HashTree, copy: HashTree) -> DataFrame:
     Returns (archive, id, url, offset, length, status); place and length are
     those of the kept record, or of the additional one.  A record that only moved,
     because another one before it changed its length, is intact and not listed.
-    Each of several records with the same id is matched by its hash.
+    Equal records are compared by their number, and of several different ones with the
+    same id each is matched by its hash.  An altered record without an id counts as
+    one missing and one added.
     """
     branches = written(_differing(kept.levels[0], copy.levels[0]), "branches")
     for level, size in enumerate((None, *RANGES[:0:-1]), start=1):
         branches = written(_differing(*(_below(tree.levels[level], branches, size) for tree in (kept, copy))), "branches")
     sides = [_below(tree.records, branches, RANGES[0]) for tree in (kept, copy)]
-    key = ["archive", "id", "digest"]
-    # A record may have moved to a branch that is equal elsewhere, so look for it among all records of its archive.
-    lost = sides[0].join(copy.records.select(*key), key, "left_anti")
-    new = sides[1].join(kept.records.select(*key), key, "left_anti")
-    ids = ["archive", "id"]
-    changed = new.select(*ids).distinct().withColumn("replaced", F.lit(True))
-    status = F.when(F.col("replaced"), "altered").otherwise("missing")
-    columns = [*ids, "url", "offset", "length"]
-    return (lost.join(changed, ids, "left").select(*columns, status.alias("status"))
-            .union(new.join(lost.select(*ids), ids, "left_anti").select(*columns, F.lit("added"))))
+    # A record may have moved to a branch that is equal elsewhere, so count it among all records of its archive.
+    touched = written(sides[0].select("archive", "digest").union(sides[1].select("archive", "digest")).distinct(), "touched")
+    lost = written(_surplus(kept.records, copy.records, touched), "lost")
+    new = written(_surplus(copy.records, kept.records, touched), "new")
+    turn = ["archive", "id", "turn"]
+    columns = ["archive", "id", "url", "offset", "length"]
+    changed = new.select(*turn, F.lit("altered").alias("status"))
+    return (lost.join(changed, turn, "left").select(*columns, F.coalesce("status", F.lit("missing")).alias("status"))
+            .union(new.join(lost, turn, "left_anti").select(*columns, F.lit("added"))))
