@@ -27,6 +27,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never shown as text of the page.
 HIDDEN = frozenset("script style template noscript title head textarea select option svg iframe object".split())
+# What may stand in a head; anything else ends it.
+IN_HEAD = frozenset("base link meta title script style template noscript head".split())
 # Elements that end by themselves when one of the named elements begins.
 ENDED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
             "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -127,6 +129,8 @@ class Tree(HTMLParser):
         return j
 
     def handle_starttag(self, tag, attrs):
+        if self.hidden == ["head"] and tag not in IN_HEAD:
+            self.hidden.clear()
         if tag in HIDDEN:
             if tag == "option" and self.hidden[-1:] == ["option"]:
                 self.hidden.pop()
@@ -168,6 +172,8 @@ class Tree(HTMLParser):
             self._close(at)
 
     def handle_data(self, data):
+        if self.hidden == ["head"] and not data.isspace():
+            self.hidden.clear()
         if not self.hidden:
             self.line.append(data)
             self.linked += self.links * len(data)
@@ -223,7 +229,7 @@ def labelled_page(seed: int) -> str:
     """An invented page whose elements say by ``data-label`` whether they hold main text.
 
     Layouts follow common practice: the main text in an article, a main element or a
-    named or bare division; around it menus, headers, sidebars, adverts, notices, forms, comments and footers.
+    named or bare division, or directly in the body; around it menus, headers, sidebars, adverts, notices, forms, comments and footers.
     """
     rng = random.Random(seed)
     yes, no = ' data-label="1"', ' data-label="0"'
@@ -269,8 +275,9 @@ def labelled_page(seed: int) -> str:
     if rng.random() < 0.2:
         body += comments()
     tag, name = rng.choice([("article", ""), ("article", ""), ("article", "post"), ("main", ""), ("main", "content"), ("div", "content"),
-                            ("div", "article-body"), ("div", "post-text"), ("section", "entry"), ("div", "")])
-    body = f'<{tag}{f" class={chr(34)}{name}{chr(34)}" if name else ""}{yes}>{body}</{tag}>'
+                            ("div", "article-body"), ("div", "post-text"), ("section", "entry"), ("div", ""), ("", "")])
+    if tag:
+        body = f'<{tag}{f" class={chr(34)}{name}{chr(34)}" if name else ""}{yes}>{body}</{tag}>'
     if rng.random() < 0.3:
         body = f"<div{yes}>{body}{rng.choice(extras)() if rng.random() < 0.5 else ''}</div>"
     before = "".join(rng.choice(extras)() for _ in range(rng.randint(0, 4)))
