@@ -95,8 +95,12 @@ def ingest_pending_batches(spark: SparkSession, payloads: DataFrame, apps: DataF
 
 
 def read_raw_stage(spark: SparkSession, raw_path: str, ledger_path: str) -> DataFrame:
-    """The raw stage rows of every run the ledger records as complete."""
-    runs = VersionedTable(spark, ledger_path, LEDGER_SCHEMA).read().select("run_id").distinct()
+    """The raw stage rows of every run the ledger records as complete.
+
+    The few run ids are broadcast, however many batches the ledger lists: dealt by run,
+    all rows of a run would go to one task.
+    """
+    runs = F.broadcast(VersionedTable(spark, ledger_path, LEDGER_SCHEMA).read().select("run_id").distinct())
     schema = StructType(RAW_STAGE.fields + [StructField("run_id", StringType(), True)])
     return spark.read.schema(schema).parquet(raw_path).join(runs, "run_id", "left_semi") \
         .select(*payload_ops.RAW_STAGE_COLUMNS)

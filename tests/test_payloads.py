@@ -101,3 +101,19 @@ def test_latest_state_table_merges_incrementally(spark, data):
     late = spark.createDataFrame([_p("u4", "app.b", "changed", 1, T(2024, 1, 7), T(2024, 2, 1), "b9")], STORE_PAYLOAD)
     state.merge(payload_ops.latest_payloads(late, apps))
     assert {r["review_uid"]: r["content"] for r in state.read().collect()}["u4"] == "changed"
+
+
+def test_rows_of_a_run_are_not_dealt_by_run(spark, data):
+    """A ledger too long to be broadcast must not send a whole run to one task."""
+    payloads, apps = data
+    out, setting = fresh_dir(spark, "one-run"), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        pj.ingest_pending_batches(spark, payloads, apps, f"{out}/raw", f"{out}/ledger")
+        rows = pj.read_raw_stage(spark, f"{out}/raw", f"{out}/ledger")
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin [run_id" in plan
+        assert rows.count() == 5
+    finally:
+        spark.conf.set(setting, before)
