@@ -2,6 +2,7 @@
 
 import pytest
 
+from plaudit.operators.cleaning import latest_of_equal_reviews
 from plaudit.plans import export_jobs as ej
 from plaudit.plans import warehouse_reports as wr
 
@@ -53,3 +54,14 @@ def test_latest_version_combines_on_the_map_side(spark, small_root):
     from plaudit.sources.tables import Tables
     t = Tables(spark, small_root)
     assert "partial_max" in _plan(latest_payloads(t.store_payloads, t.bank_apps))
+
+
+def test_equal_reviews_are_shuffled_once(spark):
+    """Made-up reviews: undated ones give way, then the latest date and the smallest id win."""
+    rows = spark.sql("""SELECT * FROM VALUES
+        ('u1', 'good', 'A', 5, timestamp_ntz'2024-01-01 00:00:00'), ('u4', 'good', 'A', 5, timestamp_ntz'2024-01-02 00:00:00.000001'),
+        ('u3', 'good', 'A', 5, timestamp_ntz'2024-01-02 00:00:00.000001'), ('u0', 'good', 'A', 5, NULL),
+        ('u9', NULL, NULL, NULL, NULL), ('u8', NULL, NULL, NULL, NULL) AS t(review_uid, review, bank, rating, date)""")
+    latest = latest_of_equal_reviews(rows)
+    assert _plan(latest).count("Exchange hashpartitioning") == 1
+    assert sorted(r["review_uid"] for r in latest.collect()) == ["u3", "u8"]
