@@ -3,6 +3,7 @@
 import pytest
 
 from plaudit.operators.cleaning import latest_of_equal_reviews
+from plaudit.operators.ordering import ordered_positions
 from plaudit.plans import export_jobs as ej
 from plaudit.plans import warehouse_reports as wr
 
@@ -65,3 +66,10 @@ def test_equal_reviews_are_shuffled_once(spark):
     latest = latest_of_equal_reviews(rows)
     assert _plan(latest).count("Exchange hashpartitioning") == 1
     assert sorted(r["review_uid"] for r in latest.collect()) == ["u3", "u8"]
+
+
+def test_numbered_rows_are_not_shuffled_again(spark):
+    numbered = ordered_positions(spark.range(100).selectExpr("id", "id % 7 AS other"), "id", 5)
+    # Only the sizes of the partitions are gathered.
+    assert _plan(numbered).count("Exchange hashpartitioning(_part") == 1
+    assert all(r["id"] == r["position"] for r in numbered.collect())
