@@ -5,6 +5,7 @@ import pytest
 from plaudit.operators.cleaning import latest_of_equal_reviews
 from plaudit.operators.ordering import ordered_positions
 from plaudit.plans import export_jobs as ej
+from plaudit.plans import topic_jobs as tj
 from plaudit.plans import warehouse_reports as wr
 
 
@@ -73,3 +74,10 @@ def test_numbered_rows_are_not_shuffled_again(spark):
     # Only the sizes of the partitions are gathered.
     assert _plan(numbered).count("Exchange hashpartitioning(_part") == 1
     assert all(r["id"] == r["position"] for r in numbered.collect())
+
+
+def test_new_reviews_stay_where_they_are_for_stored_topics(spark, small_root):
+    """Neither their terms nor their distances are dealt by term or topic."""
+    plan = _plan(tj.assign_topics_to_new_reviews(spark, small_root)).split("SortMergeJoin [export_seq", 1)[1]
+    assert "Exchange hashpartitioning(export_seq" not in plan
+    assert "SortMergeJoin [term" not in plan and "SortMergeJoin [topic_cluster" not in plan
