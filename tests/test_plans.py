@@ -7,6 +7,8 @@ from plaudit.operators.ordering import ordered_positions
 from plaudit.plans import export_jobs as ej
 from plaudit.plans import topic_jobs as tj
 from plaudit.plans import warehouse_reports as wr
+from plaudit.plans.flows import ExportFlow, FactTopics
+from plaudit.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -81,3 +83,10 @@ def test_new_reviews_stay_where_they_are_for_stored_topics(spark, small_root):
     plan = _plan(tj.assign_topics_to_new_reviews(spark, small_root)).split("SortMergeJoin [export_seq", 1)[1]
     assert "Exchange hashpartitioning(export_seq" not in plan
     assert "SortMergeJoin [term" not in plan and "SortMergeJoin [topic_cluster" not in plan
+
+
+def test_scored_rows_are_not_dealt_by_topic(spark, small_root):
+    """The topic stage gives scored rows their stored topic and its label without a task per topic."""
+    tables = Tables(spark, small_root)
+    plan = _plan(tj.rows_with_stored_topics(ExportFlow(tables), FactTopics(tables)))
+    assert "SortMergeJoin [term" not in plan and "SortMergeJoin [topic_cluster" not in plan
