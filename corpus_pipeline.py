@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.llm import decontamination, jaccard_join, language_mixture, secret_scan, source_mixing
-from plaudit.llm.staging import written
+from plaudit.llm.staging import bound_batches, written
 from plaudit.sources.tables import read_table
 
 # Share of a document's phrases that must be in its main language.
@@ -20,6 +20,7 @@ MIN_LANGUAGE_SHARE = 0.2
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or with hardly a phrase in a known language."""
+    bound_batches(spark)
     found = language_mixture.identify_languages(docs, language_mixture.fit_languages(docs))
     rejected = found.filter((F.col("lang_pred") == language_mixture.UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SHARE))
     return docs.join(written(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(*docs.columns)
@@ -47,11 +48,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every credential; the documents stay, with their new length."""
+    bound_batches(spark)
     return secret_scan.redacted(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mixed_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources to their target weights: one row per piece of text, by output shard and slot."""
+    bound_batches(spark)
     # Ids may be null or repeated; what has the same key has the same text.
     keyed = docs.withColumn("key", F.xxhash64("doc_id", "source", "text"))
     return source_mixing.mixed_texts(keyed, source_mixing.mix_sources(keyed, id_column="key"), key_column="key")
