@@ -13,10 +13,12 @@ space of these sets:
 2. *Recursion.*  Within a region, documents serve as pivots.  What lies within
    the threshold of a pivot is linked to it and needs no more comparison with
    its own component.  Regions that still hold several components go on to the
-   next round with many more pivots, until none is left.  Sizes and
-   parities bound the distance from below and rule out most pairs before any set
-   is read: with all shingles dealt to numbered buckets, each difference between
-   two sets changes whether one bucket holds an odd number.
+   next round with more pivots, until none is left.  Regions that share their
+   documents also share their pivots, so that a document meets the same few in
+   all of them.  Sizes and parities bound the distance from below and rule out
+   most pairs before any set is read: with all shingles dealt to numbered
+   buckets, each difference between two sets changes whether one bucket holds an
+   odd number.
 
 Equal sets are one node from the start.  Which shingles are common is counted
 over all documents and kept in a table of fixed size; it only orders the pivots,
@@ -40,8 +42,12 @@ from plaudit.session import text_partitions
 COMMON_BUCKETS = 1 << 22
 # Parities of 256 buckets travel with each document through its regions, as columns of 64 bits.
 SKETCH = [f"odd_{i}" for i in range(4)]
-# A region with more documents makes its shingle common; so many pivots settle any smaller one in a round.
+# A region with more documents makes its shingle common.
 COMMON_DOCUMENTS = 32
+# Pivots of a region in the first round, and how many times more in each further one.  A few pivots join most of
+# a large group of near copies, which then needs no more comparison within itself.
+FIRST_PIVOTS = 4
+MORE_PIVOTS = 8
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -94,9 +100,10 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
 def parities(hashes: np.ndarray) -> np.ndarray:
     """One bit per bucket, set where it holds an odd number of the hashes, in 64-bit words.
 
-    The buckets are a power of two, at least 256 and at least as many as the hashes.
+    The buckets are a power of two, at least 256 and at least four times as many as the hashes: two
+    differences rarely meet in one bucket and cancel out.
     """
-    buckets = max(64 * len(SKETCH), 1 << int(len(hashes) - 1).bit_length())
+    buckets = max(64 * len(SKETCH), 4 << int(len(hashes) - 1).bit_length())
     odd = np.bincount((hashes & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
@@ -171,8 +178,9 @@ class _Space:
         """Shingle sets of the wanted nodes; texts are read again only for new ones."""
         if self.sets is not None:
             wanted = wanted.join(self.sets.select("node"), "node", "left_anti")
+        # Rows that repeat an id and its text give one set, or each pair would be measured once for every two rows.
         found = written(self.texts.join(wanted.withColumnRenamed("node", "id"), "id", "left_semi")
-                        .mapInArrow(_sets(self.width), "node long, shingles array<long>"), "sets")
+                        .mapInArrow(_sets(self.width), "node long, shingles array<long>").distinct(), "sets")
         self.sets = found if self.sets is None else self.sets.union(found)
         return self.sets
 
@@ -220,14 +228,14 @@ def _join_regions(space: _Space) -> DataFrame:
              .select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct())
     links = space.links(space.near(heads).groupBy("a").agg(F.min_by("b", F.xxhash64("b")).alias("b")))
     components = connected_components(links)
-    members, pivots = members.drop("head"), 1
+    members, pivots = members.drop("head"), FIRST_PIVOTS
     while True:
-        pivots *= COMMON_DOCUMENTS
         placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         mixed = (placed.groupBy("region").agg(F.count("*").alias("n"), F.min("component").alias("low"),
                                               F.max("component").alias("high"))
                  .filter("low < high").select("region", "n"))
-        turn = F.pmod(F.xxhash64("node", F.lit(pivots)), F.col("n")) < pivots
+        # A node draws one number for all its regions; about as many as wanted are low enough in each.
+        turn = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(1 << 31)) / (1 << 31) * F.col("n") < pivots
         placed = written(placed.join(mixed, "region").withColumn("is_pivot", turn), "regions")
         if placed.isEmpty():
             return components
@@ -241,6 +249,7 @@ def _join_regions(space: _Space) -> DataFrame:
             links = links.union(found)
             components = connected_components(links)
         members = placed.filter("NOT is_pivot").select("region", "node", "size", *SKETCH)
+        pivots *= MORE_PIVOTS
 
 
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",

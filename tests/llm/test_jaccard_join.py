@@ -6,7 +6,7 @@ import re
 import pytest
 
 from plaudit.llm import components
-from plaudit.llm.jaccard_join import similar_documents
+from plaudit.llm.jaccard_join import _Space, similar_documents
 
 
 def shingles(text, width):
@@ -62,6 +62,44 @@ def test_equals_brute_force(spark, width, percent, seed):
     assert got == brute_components(rows, width, percent)
 
 
+def rows_of_step(monkeypatch, step, rows_in):
+    """Record how many rows a step of the join takes in, or gives out."""
+    counts, original = [], getattr(_Space, step)
+
+    def counted(self, pairs):
+        found = original(self, pairs)
+        counts.append((pairs if rows_in else found).count())
+        return found
+
+    monkeypatch.setattr(_Space, step, counted)
+    return counts
+
+
+def test_near_copies_are_not_compared_with_all_others(spark, monkeypatch):
+    # Made-up text with 400 copies, of which many are too far from each other to link.
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(400):
+        copy = list(words)
+        for place in rng.sample(range(150), rng.choice([1, 2, 2, 3])):
+            copy[place] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    compared = rows_of_step(monkeypatch, "near", rows_in=True)
+    got = {tuple(r) for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute_components(rows, 5, 80)
+    assert sum(compared) < 12 * len(rows)
+
+
+def test_repeated_rows_are_measured_once(spark, monkeypatch):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[1:]))] * 30
+    links = rows_of_step(monkeypatch, "links", rows_in=False)
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 96, 1)] * 30 + [(2, 95, 1)] * 30
+    assert sum(links) == 1
+
+
 def test_empty_table_and_clashing_columns(spark):
     df = spark.createDataFrame([], "doc_id long, text string, size int, node string, id int")
     assert similar_documents(df).collect() == []
